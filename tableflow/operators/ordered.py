@@ -97,6 +97,7 @@ def ordered_scan(
     stats: DataFrame | None = None,
     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
     cut_points: Sequence[float] | None = None,
+    segments: Column | None = None,
 ) -> DataFrame:
     """Add ordered-scan columns to ``df`` (see the module docstring); output maps name -> input column.
 
@@ -104,26 +105,32 @@ def ordered_scan(
     deterministic. ``segment_by`` names a numeric column, non-decreasing in that order, used to cut
     segments (by default the first ``order_by`` column when it is a name); ``stats`` is an optional
     cheaper DataFrame holding that column for computing the cut points, and ``cut_points`` skips that
-    computation altogether (``[]`` forces one segment per key).
+    computation altogether (``[]`` forces one segment per key). ``segments`` instead gives the
+    segment of each row directly: any orderable expression (a struct for a lexicographic key) that
+    never decreases along the order, such as (file, block of rows) for a whole-folder scan.
     """
     fills, fills_before, sums = dict(fills or {}), dict(fills_before or {}), dict(sums or {})
     nexts, prevs, firsts = dict(nexts or {}), dict(prevs or {}), dict(firsts or {})
     order = _order_cols(order_by)
     part = list(partition_by)
 
-    if cut_points is None:
+    if segments is not None:
+        cut_points = None
+    elif cut_points is None:
         seg_col = segment_by or (order_by[0] if isinstance(order_by[0], str) else None)
         if seg_col is None:
             cut_points = []
         else:
             src = stats if stats is not None else df
             cut_points = range_cut_points(src.select(seg_col), seg_col, rows_per_segment)
-    if not cut_points:
+    if segments is None and not cut_points:
         return _plain_scan(df, order, part, fills, fills_before, sums, ordinal, nexts, prevs,
                            firsts, is_first, is_last)
 
-    seg_col = segment_by or order_by[0]
-    d = bucket_by_cut_points(df, seg_col, cut_points, "_seg")
+    if segments is not None:
+        d = df.withColumn("_seg", segments)
+    else:
+        d = bucket_by_cut_points(df, segment_by or order_by[0], cut_points, "_seg")
     spart = [*part, "_seg"]
     w = Window.partitionBy(*spart).orderBy(*order)
     w_run = w.rowsBetween(_UNB, _CUR)

@@ -68,3 +68,8 @@ flagged AS (
   FROM leaf
 )
 SELECT * FROM flagged WHERE reason IS NOT NULL"""
+
+WEATHER_HOURLY_CITY_SQL = "WITH " + READINGS_CTE + """
+SELECT city, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*) AS readings,
+       avg(temperature) AS mean_temp
+FROM readings WHERE temperature IS NOT NULL GROUP BY ALL"""

@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 from tableflow.functions.text import matches_ci
 from tableflow.functions.times import epoch_to_timestamp, epoch_to_utc_date, epoch_to_utc_text
-from tableflow.operators.ordered import DEFAULT_ROWS_PER_SEGMENT, ordered_scan
+from tableflow.operators.ordered import (
+    DEFAULT_ROWS_PER_SEGMENT,
+    bucket_by_cut_points,
+    ordered_scan,
+    range_cut_points,
+)
 from tableflow.sources.sinks import write_table
 from tableflow.sources.tables import read_table, run_dir
 
@@ -84,47 +89,60 @@ def staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------------------------------- timeline
 
-def timeline_instants(staged: DataFrame, status_field: str = STATUS_FIELD,
-                      group_field: str = GROUP_FIELD) -> DataFrame:
+def timeline_instants(changes: DataFrame, status_field: str = STATUS_FIELD,
+                      group_field: str = GROUP_FIELD, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (ticket, instant, status value, group value) of status or group changes.
 
-    An instant with several values of a field yields one row per combination; a field without a row
-    at that instant contributes null. One aggregate per (ticket, instant) replaces the spine and the
-    two self-joins; the value sets are per second of one ticket, hence small.
+    ``changes`` holds (objectid, restime, fieldname, fieldvalue) rows with both keys present;
+    repeats are harmless because values are gathered as sets. An instant with several values of a
+    field yields one row per combination; a field without a row at that instant contributes null.
+    One aggregate per (ticket, instant) replaces a spine and two self-joins; the value sets are
+    per second of one ticket, hence small. ``by`` adds grouping columns that are functions of the
+    instant (the time segment), so the aggregate can reuse an existing partitioning.
     """
     is_s = matches_ci("fieldname", [status_field])
     is_g = matches_ci("fieldname", [group_field])
-    per_instant = (staged.where(is_s | is_g)
-                   .groupBy(F.col("objectid").alias("ticket"), F.col("restime").alias("t"))
+    per_instant = (changes.where(is_s | is_g)
+                   .groupBy(F.col("objectid").alias("ticket"), *by, F.col("restime").alias("t"))
                    .agg(F.collect_set(F.when(is_s, F.struct(F.col("fieldvalue").alias("v")))).alias("_ss"),
                         F.collect_set(F.when(is_g, F.struct(F.col("fieldvalue").alias("v")))).alias("_gs"),
                         F.max(is_g).alias("has_group")))
     return (per_instant
-            .select("ticket", "t", "has_group", F.explode_outer("_ss").alias("_s"), "_gs")
-            .select("ticket", "t", "has_group", F.col("_s.v").alias("s"), F.explode_outer("_gs").alias("_g"))
-            .select("ticket", "t", "has_group", "s", F.col("_g.v").alias("g")))
+            .select("ticket", *by, "t", "has_group", F.explode_outer("_ss").alias("_s"), "_gs")
+            .select("ticket", *by, "t", "has_group", F.col("_s.v").alias("s"), F.explode_outer("_gs").alias("_g"))
+            .select("ticket", *by, "t", "has_group", "s", F.col("_g.v").alias("g")))
 
 
-def timeline_rows(staged: DataFrame, *, stats: DataFrame | None = None,
+def timeline_rows(changes: DataFrame, *, stats: DataFrame | None = None,
                   rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
                   cut_points: list[float] | None = None) -> DataFrame:
     """The timeline with everything reports need, in one segmented scan.
 
-    Rows are ordered within a ticket by (time, status value, group value), nulls first. Columns:
+    ``changes`` holds change rows with non-null objectid and restime (staged or raw). Rows are
+    ordered within a ticket by (time, status value, group value), nulls first. Columns:
     ticket, t (epoch seconds), s and g (raw values), has_group, status and group_name (carried),
     assigned, next_t, hours_open (to the next row, null on the last), prev_status and prev_group
     (carried values of the previous row), is_first, is_last.
+
+    Plan: the change rows are hash-partitioned once by (ticket, time segment). The per-instant
+    aggregate, the window inside each segment and the per-segment summary all reuse that
+    partitioning, so the log is shuffled once; only the small segment summary moves again.
     """
-    inst = timeline_instants(staged)
-    scan = ordered_scan(
-        inst, ["t", "s", "g"], ["ticket"],
-        fills={"status": "s", "_gfill": "g"},
-        fills_before={"prev_status": "s", "_gprev": "g"},
-        nexts={"next_t": "t"},
-        firsts={"_first_has_group": "has_group"},
-        is_first="is_first", is_last="is_last",
-        segment_by="t", stats=stats, rows_per_segment=rows_per_segment, cut_points=cut_points,
-    )
+    rows = changes.where(matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD]))
+    if cut_points is None:
+        src = stats if stats is not None else rows.select(F.col("restime").alias("t"))
+        cut_points = range_cut_points(src, "t", rows_per_segment)
+    fills = {"status": "s", "_gfill": "g"}
+    fills_before = {"prev_status": "s", "_gprev": "g"}
+    common = dict(fills=fills, fills_before=fills_before, nexts={"next_t": "t"},
+                  firsts={"_first_has_group": "has_group"}, is_first="is_first", is_last="is_last")
+    if cut_points:
+        seg = bucket_by_cut_points(rows, "restime", cut_points, "_seg").repartition("objectid", "_seg")
+        inst = timeline_instants(seg, by=("_seg",))
+        scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], segments=F.col("_seg"), **common)
+    else:
+        inst = timeline_instants(rows.repartition("objectid"))
+        scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], cut_points=[], **common)
     seed = F.when(~F.col("_first_has_group"), F.lit(""))
     return scan.select(
         "ticket", "t", "s", "g", "has_group", "status",
@@ -152,18 +170,18 @@ def timeline_view(rows: DataFrame, rounded: bool = True) -> DataFrame:
 
 
 def _timeline_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "ticket_changes")
-    staged, _ = stage_changes(raw)
-    stats = raw.where(F.col("restime").isNotNull()).select(F.col("restime").alias("t"))
-    return timeline_rows(staged, stats=stats)
+    """Timeline rows straight from the raw log: the per-instant value sets already drop repeats,
+    so reports skip the separate distinct that the staging job writes out."""
+    raw = read_table(spark, data_dir, "ticket_changes").where(
+        F.col("objectid").isNotNull() & F.col("restime").isNotNull())
+    return timeline_rows(raw.select("objectid", "restime", "fieldname", "fieldvalue"))
 
 
 def ticket_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: stage the change log, build the timeline and replace the timeline table with it."""
     out_dir = run_dir(spark, "ticket_timeline")
     stage = stage_change_log(spark, data_dir, out_dir)
-    stats = stage.staged.select(F.col("restime").alias("t"))
-    rows = timeline_rows(stage.staged, stats=stats)
+    rows = timeline_rows(stage.staged)
     return write_table(timeline_view(rows, rounded=True), f"{out_dir}/ticket_timeline")
 
 
@@ -340,18 +358,26 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------ log reports
 
-def change_log_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_log_ordinal(spark: SparkSession, data_dir: str,
+                       rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
     """Number every staged change 1..N in one global order (time, ticket, field, value).
 
     The ordinal is a segmented scan without a key: rows are cut into time ranges, numbered inside
-    each range in parallel, and offset by the row counts of the earlier ranges.
+    each range in parallel, and offset by the row counts of the earlier ranges. The log is
+    hash-partitioned once by range; de-duplication and numbering both reuse that partitioning.
     """
-    raw = read_table(spark, data_dir, "ticket_changes")
-    staged = stage_changes(raw)[0].select("objectid", "restime", "fieldname", "fieldvalue")
-    stats = raw.where(F.col("objectid").isNotNull()).select("restime").where(F.col("restime").isNotNull())
-    out = ordered_scan(staged, ["restime", "objectid", "fieldname", "fieldvalue"],
-                       ordinal="ordinal", stats=stats)
-    return out.select("ordinal", "objectid", "restime", "fieldname", "fieldvalue")
+    keys = ["objectid", "restime", "fieldname", "fieldvalue"]
+    raw = read_table(spark, data_dir, "ticket_changes").where(
+        F.col("objectid").isNotNull() & F.col("restime").isNotNull()).select(*keys)
+    cuts = range_cut_points(raw.select("restime"), "restime", rows_per_segment)
+    order = ["restime", "objectid", "fieldname", "fieldvalue"]
+    if not cuts:
+        out = ordered_scan(raw.distinct(), order, ordinal="ordinal", cut_points=[])
+    else:
+        seg = bucket_by_cut_points(raw, "restime", cuts, "_seg").repartition("_seg")
+        staged = seg.groupBy("_seg", *keys).agg()
+        out = ordered_scan(staged, order, ordinal="ordinal", segments=F.col("_seg"))
+    return out.select("ordinal", *keys)
 
 
 def ticket_conflicting_changes(spark: SparkSession, data_dir: str) -> DataFrame:

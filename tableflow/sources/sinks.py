@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class LoadRefused(ValueError):
@@ -26,11 +27,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def cast_to_schema(df: DataFrame, ddl: str) -> DataFrame:
-    """Cast and order the columns of ``df`` to a declared DDL schema before a typed load."""
-    from pyspark.sql.types import StructType
-
-    schema = StructType.fromDDL(ddl)
+def cast_to_schema(df: DataFrame, ddl: "str | StructType") -> DataFrame:
+    """Cast and order the columns of ``df`` to a declared schema (DDL text or ``StructType``)."""
+    schema = ddl if isinstance(ddl, StructType) else StructType.fromDDL(ddl)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

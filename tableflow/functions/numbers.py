@@ -52,3 +52,12 @@ def integer_text_to_int(c: Column | str) -> Column:
     """Whole-number text to int; fractions, spaces, ``''`` and out-of-range values give null."""
     c = _col(c)
     return F.when(is_integer_text(c), c.try_cast("int"))
+
+
+# Offset between the kelvin and Celsius scales.
+KELVIN_OFFSET = "273.15"
+
+
+def kelvin_to_celsius(c: Column | str, scale: int = 2) -> Column:
+    """Kelvin to degrees Celsius on exact decimals, rounded half to even to ``scale`` places."""
+    return F.bround(_col(c).try_cast("decimal(38,10)") - F.lit(KELVIN_OFFSET).cast("decimal(6,2)"), scale)

@@ -43,3 +43,8 @@ def epoch_to_utc_text(c: Column | str) -> Column:
         two(F.floor(F.pmod(secs, F.lit(3600)) / 60)), F.lit(":"),
         two(F.pmod(secs, F.lit(60))),
     )
+
+
+def load_time(at=None) -> Column:
+    """The load time stamped on loaded rows: the query's start time, or ``at`` when fixed (tests, replays)."""
+    return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")

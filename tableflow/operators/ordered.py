@@ -279,3 +279,24 @@ def first_n(df: DataFrame, n: int, order_by: Sequence[str], partition_by: Sequen
         return df.orderBy(*order).limit(n)
     w = Window.partitionBy(*partition_by).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def time_to_next(df: DataFrame, entity: Sequence[str], time: str, order_by: Sequence[str] | None = None,
+                 out: str = "hours", unit_seconds: float = 3600.0, last: float | None = None,
+                 **kw) -> DataFrame:
+    """Add ``out``: time from each row to the entity's next row in ``unit_seconds``; the last row
+    gets ``last`` (null by default). ``time`` holds epoch seconds."""
+    scanned = ordered_scan(df, list(order_by or [time]), entity, nexts={"_next_t": time},
+                           segment_by=time, **kw)
+    gap = (F.col("_next_t") - F.col(time)) / F.lit(float(unit_seconds))
+    if last is not None:
+        gap = F.coalesce(gap, F.lit(float(last)))
+    return scanned.withColumn(out, gap).drop("_next_t")
+
+
+def seed_first(df: DataFrame, column: str, value, condition: Column, partition_by: Sequence[str],
+               order_by: Sequence[str], **kw) -> DataFrame:
+    """On each group's first row, replace ``column`` with ``value`` where ``condition`` holds."""
+    scanned = ordered_scan(df, order_by, partition_by, is_first="_first", **kw)
+    seeded = F.when(F.col("_first") & condition, F.lit(value)).otherwise(F.col(column))
+    return scanned.withColumn(column, seeded).drop("_first")

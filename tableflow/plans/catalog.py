@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.numbers import integer_text_to_int
+from tableflow.functions.times import load_time
 from tableflow.operators.clean import first_failure
 from tableflow.sources.sinks import cast_to_schema, write_table
 from tableflow.sources.tables import read_table, run_dir
@@ -39,7 +40,7 @@ def catalog_seed_append(spark: SparkSession, data_dir: str, at: datetime = DEFAU
     """Job: overwrite the catalogue with the seed rows, then append landed rows whose title is
     exactly ``title``; every row is stamped with one load time ``at``, columns cast to the declared types."""
     target = f"{run_dir(spark, 'catalog_seed_append')}/catalog"
-    stamp = F.lit(at).cast("timestamp")
+    stamp = load_time(at)
     seed = spark.createDataFrame(SEED_ROWS, "id INT, category_id INT, rate INT, title STRING, author STRING")
     write_table(cast_to_schema(seed.withColumn("dt", stamp), CATALOG_DDL), target, "overwrite")
     appended = (typed_incoming(_incoming(spark, data_dir)).where(F.col("title") == title)

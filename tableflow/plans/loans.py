@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tableflow.operators.clean import first_failure
 from tableflow.operators.ordered import first_n, ordered_scan
+from tableflow.operators.reshape import expand_periods, to_series
 from tableflow.sources.sinks import cast_to_schema, load_keyed, write_table
 from tableflow.sources.tables import read_table, run_dir
 
@@ -85,7 +86,7 @@ def loan_scenarios(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 def loan_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative interest and principal as tidy ``(loan_id, number, metric, value)`` rows."""
     wide = base_cumulative(spark, data_dir, 1000)
-    return wide.unpivot(["loan_id", "number"], ["interest_total", "principal_total"], "metric", "value")
+    return to_series(wide, ["loan_id", "number"], ["interest_total", "principal_total"])
 
 
 def loan_schedule_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +252,7 @@ def expand_schedule(terms: DataFrame, across_scenarios: bool = False) -> DataFra
         })
     else:
         valid = valid.withColumns({"_p0": F.lit(0), "_i0": F.lit(0)})
-    rows = valid.select("*", F.explode(F.sequence(F.lit(1), F.col("periods"))).alias("number"))
+    rows = expand_periods(valid, "periods", "number")
 
     def total(offset: str, part: str) -> Column:
         exact = (F.col(offset) + F.col("number") * F.col(part)).cast("decimal(38,2)")

@@ -27,6 +27,7 @@ from tableflow.operators.ordered import (
     ordered_scan,
     range_cut_points,
 )
+from tableflow.operators.reshape import align_changes
 from tableflow.sources.sinks import write_table
 from tableflow.sources.tables import read_table, run_dir
 
@@ -100,17 +101,10 @@ def timeline_instants(changes: DataFrame, status_field: str = STATUS_FIELD,
     per second of one ticket, hence small. ``by`` adds grouping columns that are functions of the
     instant (the time segment), so the aggregate can reuse an existing partitioning.
     """
-    is_s = matches_ci("fieldname", [status_field])
-    is_g = matches_ci("fieldname", [group_field])
-    per_instant = (changes.where(is_s | is_g)
-                   .groupBy(F.col("objectid").alias("ticket"), *by, F.col("restime").alias("t"))
-                   .agg(F.collect_set(F.when(is_s, F.struct(F.col("fieldvalue").alias("v")))).alias("_ss"),
-                        F.collect_set(F.when(is_g, F.struct(F.col("fieldvalue").alias("v")))).alias("_gs"),
-                        F.max(is_g).alias("has_group")))
-    return (per_instant
-            .select("ticket", *by, "t", "has_group", F.explode_outer("_ss").alias("_s"), "_gs")
-            .select("ticket", *by, "t", "has_group", F.col("_s.v").alias("s"), F.explode_outer("_gs").alias("_g"))
-            .select("ticket", *by, "t", "has_group", "s", F.col("_g.v").alias("g")))
+    wide = align_changes(changes, "objectid", "restime", "fieldname", "fieldvalue",
+                         {"s": status_field, "g": group_field}, by=by)
+    return wide.select(F.col("objectid").alias("ticket"), *by, F.col("restime").alias("t"),
+                       F.col("has_g").alias("has_group"), "s", "g")
 
 
 def timeline_rows(changes: DataFrame, *, stats: DataFrame | None = None,

@@ -36,15 +36,22 @@ def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_schedule").dropDuplicates()
 
 
-def cumulative_totals(rows: DataFrame, series: list[str], keep_nulls: bool = False) -> DataFrame:
+def _number_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment numbers straight from the scan (one pruned column) for sizing scan segments."""
+    return read_table(spark, data_dir, "loan_schedule").select("number")
+
+
+def cumulative_totals(rows: DataFrame, series: list[str], keep_nulls: bool = False,
+                      stats: DataFrame | None = None) -> DataFrame:
     """Add ``interest_total`` and ``principal_total``: running sums within ``series`` by number.
 
     Null amounts are skipped (a total is null only while every amount so far is null); with
-    ``keep_nulls`` a row whose own amount is null shows a null total instead.
+    ``keep_nulls`` a row whose own amount is null shows a null total instead. ``stats`` is a cheap
+    frame holding ``number`` (e.g. a pruned scan of the raw table) for sizing the scan segments.
     """
     out = ordered_scan(rows, ["number"], series,
                        sums={"interest_total": "interest_payment", "principal_total": "principal_payment"},
-                       segment_by="number")
+                       segment_by="number", stats=stats)
     if keep_nulls:
         out = out.withColumns({
             "interest_total": F.when(F.col("interest_payment").isNotNull(), F.col("interest_total")),
@@ -58,7 +65,8 @@ def base_cumulative(spark: SparkSession, data_dir: str, limit: int | None = 1000
     rows = schedule_rows(spark, data_dir).where(F.col("sheet") == BASE_SHEET)
     if limit is not None:
         rows = first_n(rows, limit, ["number"], ["loan_id"])
-    out = cumulative_totals(rows.select(*SCHEDULE_COLUMNS), ["loan_id"], keep_nulls)
+    out = cumulative_totals(rows.select(*SCHEDULE_COLUMNS), ["loan_id"], keep_nulls,
+                            stats=_number_stats(spark, data_dir))
     return out.select(*SCHEDULE_COLUMNS, "interest_total", "principal_total")
 
 
@@ -79,7 +87,7 @@ def loan_scenarios(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     """First ``n`` payments of every scenario of every loan with per-scenario cumulative totals."""
     rows = first_n(schedule_rows(spark, data_dir), n, ["number"], ["loan_id", "sheet"])
     rows = rows.select(*SCHEDULE_COLUMNS, F.col("sheet").alias("scenario"))
-    out = cumulative_totals(rows, ["loan_id", "scenario"])
+    out = cumulative_totals(rows, ["loan_id", "scenario"], stats=_number_stats(spark, data_dir))
     return out.select(*SCHEDULE_COLUMNS, "scenario", "interest_total", "principal_total")
 
 
@@ -140,9 +148,11 @@ def portfolio_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
             .where((F.col("sheet") == BASE_SHEET) & F.col("month").isNotNull())
             .select("loan_id", "number", "month", "principal_payment", "interest_payment",
                     F.unix_date("month").alias("_day")))
+    stats = read_table(spark, data_dir, "loan_schedule").where(F.col("month").isNotNull()).select(
+        F.unix_date("month").alias("_day"))
     out = ordered_scan(rows, ["_day", "loan_id", "number"],
                        sums={"principal_to_date": "principal_payment", "interest_to_date": "interest_payment"},
-                       segment_by="_day")
+                       segment_by="_day", stats=stats)
     return out.select("loan_id", "number", "month",
                       F.col("principal_to_date").cast(TOTAL).alias("principal_to_date"),
                       F.col("interest_to_date").cast(TOTAL).alias("interest_to_date"))
@@ -153,7 +163,8 @@ def loan_schedule_consistency(spark: SparkSession, data_dir: str, tolerance: flo
     follow from the previous payment's balance."""
     rows = schedule_rows(spark, data_dir).withColumnRenamed("sheet", "scenario")
     scan = ordered_scan(rows, ["number"], ["loan_id", "scenario"],
-                        prevs={"_prev_number": "number", "_prev_balance": "balance"}, segment_by="number")
+                        prevs={"_prev_number": "number", "_prev_balance": "balance"}, segment_by="number",
+                        stats=_number_stats(spark, data_dir))
     tol = F.lit(tolerance).cast("decimal(18,2)")
     split_sum = (F.col("principal_payment") + F.col("interest_payment")).cast(TOTAL)
     split_bad = (F.col("payment_amount").isNotNull() & F.col("principal_payment").isNotNull()
@@ -175,39 +186,57 @@ def loan_schedule_consistency(spark: SparkSession, data_dir: str, tolerance: flo
     return write_table(failed, f"{run_dir(spark, 'loan_schedule_consistency')}/schedule_quarantine")
 
 
-def loan_effective_rate(spark: SparkSession, data_dir: str, iterations: int = 64) -> DataFrame:
+def loan_effective_rate(spark: SparkSession, data_dir: str, iterations: int = 16) -> DataFrame:
     """Effective monthly rate of each complete schedule: the r in [0, 1] whose discounted payments
-    equal the opening debt, found by bisection inside the JVM.
+    equal the opening debt, found by safeguarded Newton iteration inside the JVM.
 
     A schedule qualifies when its numbers are exactly 1..N, row 1 has balance and principal, and
     no payment is missing. Each schedule's payments are gathered into one array (a schedule is
-    bounded by its term in months), and the bisection runs as nested higher-order functions, so
-    no Python runs on the executors.
+    bounded by its term in months). Every iteration evaluates the discounted sum and its derivative
+    in one pass over the array, keeps a bracket [lo, hi] around the root, and takes the Newton step
+    when it stays inside the bracket, else bisects; all of it runs as higher-order functions, so no
+    Python runs on the executors.
     """
     rows = schedule_rows(spark, data_dir)
     per = (rows.groupBy("loan_id", F.col("sheet").alias("scenario"))
            .agg(F.count(F.lit(1)).alias("n"), F.min("number").alias("lo"), F.max("number").alias("hi"),
                 F.count("payment_amount").alias("paid"),
                 F.max(F.when(F.col("number") == 1, F.col("balance") + F.col("principal_payment"))).alias("opening"),
-                F.collect_list(F.struct(F.col("number").alias("k"),
+                F.collect_list(F.struct(F.col("number").cast("double").alias("k"),
                                         F.col("payment_amount").cast("double").alias("p"))).alias("flows"))
            .where((F.col("lo") == 1) & (F.col("hi") == F.col("n")) & (F.col("paid") == F.col("n"))
                   & F.col("opening").isNotNull()))
-
-    def npv(rate: Column) -> Column:
-        return F.aggregate("flows", F.lit(0.0), lambda acc, x: acc + x["p"] / F.pow(F.lit(1.0) + rate, x["k"]))
-
     target = F.col("opening").cast("double")
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
-
-    def halve(b: Column, _i: Column) -> Column:
-        mid = (b["lo"] + b["hi"]) / 2
-        return F.when(npv(mid) > target, F.struct(mid.alias("lo"), b["hi"].alias("hi"))) \
-                .otherwise(F.struct(b["lo"].alias("lo"), mid.alias("hi")))
 
-    bracket = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, halve)
-    solvable = (npv(F.lit(0.0)) >= target) & (npv(F.lit(1.0)) <= target)
-    rate = F.when(solvable, (bracket["lo"] + bracket["hi"]) / 2)
+    def value_and_slope(rate: Column) -> Column:
+        """(sum of p / (1+r)^k - opening, its derivative in r) in one pass."""
+        zero = F.struct(F.lit(0.0).alias("f"), F.lit(0.0).alias("d"))
+
+        def add(acc: Column, x: Column) -> Column:
+            disc = F.pow(F.lit(1.0) + rate, -x["k"])
+            return F.struct((acc["f"] + x["p"] * disc).alias("f"),
+                            (acc["d"] - x["k"] * x["p"] * disc / (F.lit(1.0) + rate)).alias("d"))
+
+        return F.aggregate("flows", zero, add, lambda acc: F.struct(
+            (acc["f"] - target).alias("f"), acc["d"].alias("d")))
+
+    def step(b: Column, _i: Column) -> Column:
+        def advance(fd: Column) -> Column:
+            above = fd["f"] > 0  # still too much present value: the root lies to the right
+            lo = F.when(above, b["r"]).otherwise(b["lo"])
+            hi = F.when(above, b["hi"]).otherwise(b["r"])
+            newton = b["r"] - fd["f"] / fd["d"]
+            inside = (fd["d"] < 0) & (newton > lo) & (newton < hi)
+            nxt = F.when(fd["f"] == 0, b["r"]).when(inside, newton).otherwise((lo + hi) / 2)
+            return F.struct(lo.alias("lo"), hi.alias("hi"), nxt.alias("r"))
+
+        # A one-element transform binds the pass over the payments to a variable, so it runs once.
+        return F.transform(F.array(value_and_slope(b["r"])), advance)[0]
+
+    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"), F.lit(0.0).alias("r"))
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)["r"]
+    solvable = (value_and_slope(F.lit(0.0))["f"] >= 0) & (value_and_slope(F.lit(1.0))["f"] <= 0)
+    rate = F.when(solvable, solved)
     return per.select("loan_id", "scenario", F.col("n").cast("int").alias("payments"),
                       F.col("opening").cast(TOTAL).alias("opening"),
                       rate.alias("monthly_rate"), (rate * 12).alias("annual_rate"))

@@ -45,23 +45,41 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-def range_cut_points(stats: DataFrame, column: str, rows_per_segment: int,
-                     relative_error: float = 0.001) -> list[float]:
-    """Cut points that split ``column`` into ranges of at most about ``rows_per_segment`` rows.
+DEFAULT_ROWS_PER_PARTITION = 1_000_000
+
 
-    One aggregate over a single (pruned) column; only ``ceil(n / rows_per_segment)`` numbers reach
-    the driver. Returns ``[]`` when everything fits in one segment.
+def segment_plan(stats: DataFrame, column: str, rows_per_segment: int,
+                 relative_error: float = 0.001) -> tuple[int, list[float]]:
+    """Row count of ``column`` and cut points splitting it into ranges of at most about
+    ``rows_per_segment`` rows.
+
+    One aggregate over a single (pruned) column, plus one for the quantiles when more than one
+    segment is needed; only ``ceil(n / rows_per_segment)`` numbers reach the driver.
     """
     row = stats.agg(F.count(F.col(column)).alias("n")).first()
-    n = row["n"] if row else 0
+    n = int(row["n"]) if row else 0
     k = math.ceil(n / rows_per_segment) if n else 0
     if k <= 1:
-        return []
+        return n, []
     probs = [i / k for i in range(1, k)]
     accuracy = max(100, int(1 / relative_error))
     cut = stats.agg(
         F.percentile_approx(F.col(column).cast("double"), probs, accuracy).alias("q")).first()["q"]
-    return sorted({float(x) for x in cut if x is not None})
+    return n, sorted({float(x) for x in cut if x is not None})
+
+
+def shuffle_partitions(spark, n_rows: int, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION) -> int:
+    """Partitions for an explicit shuffle of ``n_rows``: the session default, raised so that no
+    partition is planned above ``rows_per_partition`` rows (adaptive execution may coalesce them)."""
+    default = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(default, math.ceil(n_rows / rows_per_partition))
+
+
+def range_cut_points(stats: DataFrame, column: str, rows_per_segment: int,
+                     relative_error: float = 0.001) -> list[float]:
+    """Cut points that split ``column`` into ranges of at most about ``rows_per_segment`` rows;
+    ``[]`` when everything fits in one segment (see :func:`segment_plan`)."""
+    return segment_plan(stats, column, rows_per_segment, relative_error)[1]
 
 
 def bucket_by_cut_points(df: DataFrame, column: str, cut_points: Sequence[float], out: str) -> DataFrame:

@@ -25,7 +25,8 @@ from tableflow.operators.ordered import (
     DEFAULT_ROWS_PER_SEGMENT,
     bucket_by_cut_points,
     ordered_scan,
-    range_cut_points,
+    segment_plan,
+    shuffle_partitions,
 )
 from tableflow.operators.reshape import align_changes
 from tableflow.sources.sinks import write_table
@@ -123,19 +124,23 @@ def timeline_rows(changes: DataFrame, *, stats: DataFrame | None = None,
     partitioning, so the log is shuffled once; only the small segment summary moves again.
     """
     rows = changes.where(matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD]))
+    spark = changes.sparkSession
     if cut_points is None:
         src = stats if stats is not None else rows.select(F.col("restime").alias("t"))
-        cut_points = range_cut_points(src, "t", rows_per_segment)
+        n_rows, cut_points = segment_plan(src, "t", rows_per_segment)
+    else:
+        n_rows = 0
     fills = {"status": "s", "_gfill": "g"}
     fills_before = {"prev_status": "s", "_gprev": "g"}
     common = dict(fills=fills, fills_before=fills_before, nexts={"next_t": "t"},
                   firsts={"_first_has_group": "has_group"}, is_first="is_first", is_last="is_last")
     if cut_points:
-        seg = bucket_by_cut_points(rows, "restime", cut_points, "_seg").repartition("objectid", "_seg")
+        seg = bucket_by_cut_points(rows, "restime", cut_points, "_seg").repartition(
+            shuffle_partitions(spark, n_rows), "objectid", "_seg")
         inst = timeline_instants(seg, by=("_seg",))
         scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], segments=F.col("_seg"), **common)
     else:
-        inst = timeline_instants(rows.repartition("objectid"))
+        inst = timeline_instants(rows.repartition(shuffle_partitions(spark, n_rows), "objectid"))
         scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], cut_points=[], **common)
     seed = F.when(~F.col("_first_has_group"), F.lit(""))
     return scan.select(
@@ -325,8 +330,9 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     per-ticket window runs over one row per ticket and change day, bounded by the calendar span.
     """
     rows = _timeline_for(spark, data_dir).withColumn("day", epoch_to_utc_date("t"))
-    last_t = staged_changes(spark, data_dir).where(
-        matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD])).agg(F.max("restime")).first()[0]
+    last_t = (read_table(spark, data_dir, "ticket_changes")
+              .where(F.col("objectid").isNotNull() & matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD]))
+              .agg(F.max("restime")).first()[0])
     if last_t is None:
         return spark.createDataFrame([], "day date, status string, tickets bigint")
     last_day = epoch_to_utc_date(F.lit(last_t))
@@ -363,12 +369,13 @@ def change_log_ordinal(spark: SparkSession, data_dir: str,
     keys = ["objectid", "restime", "fieldname", "fieldvalue"]
     raw = read_table(spark, data_dir, "ticket_changes").where(
         F.col("objectid").isNotNull() & F.col("restime").isNotNull()).select(*keys)
-    cuts = range_cut_points(raw.select("restime"), "restime", rows_per_segment)
+    n_rows, cuts = segment_plan(raw.select("restime"), "restime", rows_per_segment)
     order = ["restime", "objectid", "fieldname", "fieldvalue"]
     if not cuts:
         out = ordered_scan(raw.distinct(), order, ordinal="ordinal", cut_points=[])
     else:
-        seg = bucket_by_cut_points(raw, "restime", cuts, "_seg").repartition("_seg")
+        seg = bucket_by_cut_points(raw, "restime", cuts, "_seg").repartition(
+            shuffle_partitions(spark, n_rows), "_seg")
         staged = seg.groupBy("_seg", *keys).agg()
         out = ordered_scan(staged, order, ordinal="ordinal", segments=F.col("_seg"))
     return out.select("ordinal", *keys)

@@ -25,8 +25,10 @@ def test_segmented_timeline_has_no_single_partition_exchange(spark, small_dir):
     raw = read_table(spark, small_dir, "ticket_changes").where("objectid is not null and restime is not null")
     plan = _plan(tickets.timeline_rows(raw, rows_per_segment=200))
     assert "SinglePartition" not in plan
-    # The log itself is shuffled once, by (ticket, segment).
-    assert plan.count("REPARTITION_BY_COL") >= 1
+    # The log itself is shuffled by (ticket, segment); the instant aggregate reuses that partitioning.
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert any("objectid" in line and "_seg" in line for line in exchanges)
+    assert not any("restime" in line for line in exchanges)
 
 
 def test_scan_prunes_columns(spark, small_dir):

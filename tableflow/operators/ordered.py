@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SEGMENT = 2_000_000
+# Session setting that overrides the segment size for every scan of the session.
+ROWS_PER_SEGMENT_CONF = "spark.tableflow.rowsPerSegment"
 
 _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
@@ -48,14 +50,23 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
 DEFAULT_ROWS_PER_PARTITION = 1_000_000
 
 
-def segment_plan(stats: DataFrame, column: str, rows_per_segment: int,
+def rows_per_segment_for(spark, given: int | None = None) -> int:
+    """The segment size: ``given``, else the session setting ``spark.tableflow.rowsPerSegment``,
+    else :data:`DEFAULT_ROWS_PER_SEGMENT`."""
+    if given:
+        return int(given)
+    return int(spark.conf.get(ROWS_PER_SEGMENT_CONF, str(DEFAULT_ROWS_PER_SEGMENT)))
+
+
+def segment_plan(stats: DataFrame, column: str, rows_per_segment: int | None = None,
                  relative_error: float = 0.001) -> tuple[int, list[float]]:
     """Row count of ``column`` and cut points splitting it into ranges of at most about
-    ``rows_per_segment`` rows.
+    ``rows_per_segment`` rows (see :func:`rows_per_segment_for`).
 
     One aggregate over a single (pruned) column, plus one for the quantiles when more than one
     segment is needed; only ``ceil(n / rows_per_segment)`` numbers reach the driver.
     """
+    rows_per_segment = rows_per_segment_for(stats.sparkSession, rows_per_segment)
     row = stats.agg(F.count(F.col(column)).alias("n")).first()
     n = int(row["n"]) if row else 0
     k = math.ceil(n / rows_per_segment) if n else 0
@@ -75,7 +86,7 @@ def shuffle_partitions(spark, n_rows: int, rows_per_partition: int = DEFAULT_ROW
     return max(default, math.ceil(n_rows / rows_per_partition))
 
 
-def range_cut_points(stats: DataFrame, column: str, rows_per_segment: int,
+def range_cut_points(stats: DataFrame, column: str, rows_per_segment: int | None = None,
                      relative_error: float = 0.001) -> list[float]:
     """Cut points that split ``column`` into ranges of at most about ``rows_per_segment`` rows;
     ``[]`` when everything fits in one segment (see :func:`segment_plan`)."""
@@ -113,7 +124,7 @@ def ordered_scan(
     is_last: str | None = None,
     segment_by: str | None = None,
     stats: DataFrame | None = None,
-    rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
+    rows_per_segment: int | None = None,
     cut_points: Sequence[float] | None = None,
     segments: Column | None = None,
 ) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tableflow.functions.text import matches_ci
 from tableflow.functions.times import epoch_to_timestamp, epoch_to_utc_date, epoch_to_utc_text
 from tableflow.operators.ordered import (
-    DEFAULT_ROWS_PER_SEGMENT,
     bucket_by_cut_points,
     ordered_scan,
     segment_plan,
@@ -109,7 +108,7 @@ def timeline_instants(changes: DataFrame, status_field: str = STATUS_FIELD,
 
 
 def timeline_rows(changes: DataFrame, *, stats: DataFrame | None = None,
-                  rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
+                  rows_per_segment: int | None = None,
                   cut_points: list[float] | None = None) -> DataFrame:
     """The timeline with everything reports need, in one segmented scan.
 
@@ -359,7 +358,7 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------ log reports
 
 def change_log_ordinal(spark: SparkSession, data_dir: str,
-                       rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+                       rows_per_segment: int | None = None) -> DataFrame:
     """Number every staged change 1..N in one global order (time, ticket, field, value).
 
     The ordinal is a segmented scan without a key: rows are cut into time ranges, numbered inside
@@ -376,7 +375,7 @@ def change_log_ordinal(spark: SparkSession, data_dir: str,
     else:
         seg = bucket_by_cut_points(raw, "restime", cuts, "_seg").repartition(
             shuffle_partitions(spark, n_rows), "_seg")
-        staged = seg.groupBy("_seg", *keys).agg()
+        staged = seg.select("_seg", *keys).distinct()
         out = ordered_scan(staged, order, ordinal="ordinal", segments=F.col("_seg"))
     return out.select("ordinal", *keys)
 

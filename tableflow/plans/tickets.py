@@ -196,7 +196,8 @@ def ticket_log_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- timeline reports
 
-def _last_row_state(rows: DataFrame) -> list[Column]:
+def _last_row_state() -> list[Column]:
+    """The instant and carried state of a ticket's last timeline row (time, status, group order)."""
     order = F.struct("t", "s", "g")
     return [F.max_by(F.struct("t", "status", "group_name"), order).alias("_last")]
 
@@ -209,7 +210,7 @@ def ticket_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_state(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("ticket")
-            .agg(*_last_row_state(rows), F.count(F.lit(1)).alias("changes"))
+            .agg(*_last_row_state(), F.count(F.lit(1)).alias("changes"))
             .select("ticket", epoch_to_timestamp("_last.t").alias("last_change"),
                     F.col("_last.status").alias("status"), F.col("_last.group_name").alias("group_name"),
                     "changes"))
@@ -218,7 +219,7 @@ def current_state(rows: DataFrame) -> DataFrame:
 def state_as_of(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Each ticket's state on its last timeline row at or before ``as_of``."""
     cutoff = int(as_of.replace(tzinfo=as_of.tzinfo or timezone.utc).timestamp())
-    return (rows.where(F.col("t") <= cutoff).groupBy("ticket").agg(*_last_row_state(rows))
+    return (rows.where(F.col("t") <= cutoff).groupBy("ticket").agg(*_last_row_state())
             .select("ticket", epoch_to_timestamp("_last.t").alias("since"),
                     F.col("_last.status").alias("status"), F.col("_last.group_name").alias("group_name")))
 
@@ -232,7 +233,7 @@ def ticket_state_as_of(spark: SparkSession, data_dir: str,
 def ticket_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last change of each ticket, lifetime in hours and whether it ended Closed."""
     rows = _timeline_for(spark, data_dir)
-    agg = rows.groupBy("ticket").agg(F.min("t").alias("t0"), *_last_row_state(rows))
+    agg = rows.groupBy("ticket").agg(F.min("t").alias("t0"), *_last_row_state())
     return agg.select(
         "ticket",
         epoch_to_timestamp("t0").alias("first_change"),
@@ -320,39 +321,71 @@ def ticket_reopens(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ticket", "reopens", epoch_to_timestamp("_t").alias("first_reopen")))
 
 
-def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each UTC day, the number of tickets standing in each status at the end of the day.
-
-    Instead of a tickets x days grid, each ticket contributes +1 to its end-of-day status on the day
-    it takes that status and -1 on the day of its next change day; a running sum per status over
-    the small (status, change day) table gives the backlog, expanded over the days in between. The
-    per-ticket window runs over one row per ticket and change day, bounded by the calendar span.
-    """
-    rows = _timeline_for(spark, data_dir).withColumn("day", epoch_to_utc_date("t"))
+def _last_change_day(spark: SparkSession, data_dir: str):
+    """UTC day of the latest status or group change, from a pruned scan (None for an empty log)."""
     last_t = (read_table(spark, data_dir, "ticket_changes")
               .where(F.col("objectid").isNotNull() & matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD]))
               .agg(F.max("restime")).first()[0])
-    if last_t is None:
-        return spark.createDataFrame([], "day date, status string, tickets bigint")
-    last_day = epoch_to_utc_date(F.lit(last_t))
-    per_day = rows.groupBy("ticket", "day").agg(
-        F.max_by(F.col("status"), F.struct("t", "s", "g")).alias("status"))
+    return None if last_t is None else epoch_to_utc_date(F.lit(last_t))
+
+
+def end_of_day_counts(rows: DataFrame, value: Column, name: str, last_day: Column) -> DataFrame:
+    """For each UTC day, how many tickets hold each ``value`` after their last row of that day.
+
+    Instead of a tickets x days grid, each ticket contributes +1 to its end-of-day value on the day
+    it takes that value and -1 on its next change day; a running sum per value over the small
+    (value, change day) table gives the counts, expanded over the days in between. The per-ticket
+    window runs over one row per ticket and change day, bounded by the calendar span.
+    """
+    per_day = (rows.withColumn("day", epoch_to_utc_date("t"))
+               .groupBy("ticket", "day")
+               .agg(F.max_by(value, F.struct("t", "s", "g")).alias("v")))
     w = Window.partitionBy("ticket").orderBy("day")
-    spans = per_day.select("day", "status", F.lead("day").over(w).alias("until"))
-    deltas = (spans.where(F.col("status").isNotNull())
-              .select("status", F.explode(F.array(
+    spans = per_day.select("day", "v", F.lead("day").over(w).alias("until"))
+    deltas = (spans.where(F.col("v").isNotNull())
+              .select("v", F.explode(F.array(
                   F.struct(F.col("day").alias("day"), F.lit(1).alias("delta")),
                   F.struct(F.col("until").alias("day"), F.lit(-1).alias("delta")))).alias("e"))
               .where(F.col("e.day").isNotNull())
-              .groupBy("status", F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta")))
-    ws = Window.partitionBy("status").orderBy("day")
-    level = deltas.select("status", "day",
+              .groupBy("v", F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta")))
+    ws = Window.partitionBy("v").orderBy("day")
+    level = deltas.select("v", "day",
                           F.sum("delta").over(ws.rowsBetween(Window.unboundedPreceding, 0)).alias("tickets"),
                           F.lead("day").over(ws).alias("next_day"))
     return (level.where(F.col("tickets") > 0)
             .select(F.explode(F.sequence(F.col("day"),
                                          F.coalesce(F.date_sub(F.col("next_day"), 1), last_day))).alias("day"),
-                    "status", F.col("tickets").cast("long").alias("tickets")))
+                    F.col("v").alias(name), F.col("tickets").cast("long").alias("tickets")))
+
+
+def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each UTC day, the number of tickets standing in each status at the end of the day
+    (closed tickets keep counting under their status)."""
+    last_day = _last_change_day(spark, data_dir)
+    if last_day is None:
+        return spark.createDataFrame([], "day date, status string, tickets bigint")
+    return end_of_day_counts(_timeline_for(spark, data_dir), F.col("status"), "status", last_day)
+
+
+def group_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each UTC day, the number of tickets each assignment group holds at the end of the day
+    (tickets not yet assigned, carrying '', are left out)."""
+    last_day = _last_change_day(spark, data_dir)
+    if last_day is None:
+        return spark.createDataFrame([], "day date, group_name string, tickets bigint")
+    group = F.when(F.col("group_name") != "", F.col("group_name"))
+    return end_of_day_counts(_timeline_for(spark, data_dir), group, "group_name", last_day)
+
+
+def ticket_first_assignment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticket: its first change, its first assignment to a group and the hours in between
+    (null when the ticket was never assigned)."""
+    rows = _timeline_for(spark, data_dir)
+    agg = rows.groupBy("ticket").agg(F.min("t").alias("t0"),
+                                     F.min(F.when(F.col("assigned") == 1, F.col("t"))).alias("ta"))
+    return agg.select("ticket", epoch_to_timestamp("t0").alias("first_change"),
+                      epoch_to_timestamp("ta").alias("first_assignment"),
+                      ((F.col("ta") - F.col("t0")) / F.lit(3600.0)).alias("hours_to_assignment"))
 
 
 # ------------------------------------------------------------------------------ log reports

@@ -168,3 +168,21 @@ SELECT count(*) AS total_rows,
        count(*) FILTER (WHERE restime IS NOT NULL AND epoch(exported_at) - restime > 86400) AS late_rows,
        count(*) FILTER (WHERE fieldname IS NOT NULL AND lower(fieldname) NOT IN ('status', 'gname2')) AS unused_fields
 FROM ticket_changes"""
+
+GROUP_DAILY_BACKLOG_SQL = "WITH " + TIMELINE_CTE + """,
+days AS (
+  SELECT unnest(generate_series(min(make_timestamp(t * 1000000)::DATE), max(make_timestamp(t * 1000000)::DATE), INTERVAL 1 DAY))::DATE AS day
+  FROM timeline
+),
+eod AS (
+  SELECT d.day, tl.ticket, arg_max(tl.group_name, tl.rn) AS group_name
+  FROM days d JOIN timeline tl ON make_timestamp(tl.t * 1000000)::DATE <= d.day
+  GROUP BY d.day, tl.ticket
+)
+SELECT day, group_name, count(*) AS tickets FROM eod WHERE group_name <> '' GROUP BY ALL"""
+
+TICKET_FIRST_ASSIGNMENT_HOURS_SQL = "WITH " + TIMELINE_CTE + """
+SELECT ticket, make_timestamp(min(t) * 1000000)::TIMESTAMPTZ AS first_change,
+       make_timestamp(min(t) FILTER (WHERE assigned = 1) * 1000000)::TIMESTAMPTZ AS first_assignment,
+       (min(t) FILTER (WHERE assigned = 1) - min(t)) / 3600.0 AS hours_to_assignment
+FROM timeline GROUP BY ticket"""

@@ -73,3 +73,11 @@ WEATHER_HOURLY_CITY_SQL = "WITH " + READINGS_CTE + """
 SELECT city, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*) AS readings,
        avg(temperature) AS mean_temp
 FROM readings WHERE temperature IS NOT NULL GROUP BY ALL"""
+
+WEATHER_MISSING_PROVIDER_RUNS_SQL = "WITH " + DIGEST_CTE + """
+SELECT city, (fetched_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS runs,
+       count(*) FILTER (WHERE alpha_temp IS NOT NULL AND beta_temp IS NOT NULL) AS both,
+       count(*) FILTER (WHERE alpha_temp IS NOT NULL AND beta_temp IS NULL) AS alpha_only,
+       count(*) FILTER (WHERE alpha_temp IS NULL AND beta_temp IS NOT NULL) AS beta_only,
+       count(*) FILTER (WHERE alpha_temp IS NULL AND beta_temp IS NULL) AS neither
+FROM digest GROUP BY ALL"""

@@ -54,3 +54,14 @@ def test_readings_and_hourly_streams_equal_batch(spark, small_dir, tmp_path):
     compare.assert_same(hourly, con, weather_sql.WEATHER_HOURLY_CITY_SQL)
     n = readings.count()
     assert refresh.refresh_weather_readings(spark, source, r_state, f"{r_state}/_ck", buckets=4).count() == n
+
+
+def test_bucket_store_versions_and_empty_buckets(spark, tmp_path):
+    store = refresh.BucketStore(spark, str(tmp_path / "store"), "k INT, v STRING, bucket INT")
+    first = spark.createDataFrame([(1, "a", 0), (2, "b", 1)], "k int, v string, bucket int")
+    store.write(first, [0, 1], batch=0)
+    assert sorted(tuple(r) for r in store.read().collect()) == [(1, "a", 0), (2, "b", 1)]
+    # Bucket 1 is rewritten with no rows and bucket 0 with a new row; earlier files stay untouched.
+    store.write(spark.createDataFrame([(3, "c", 0)], "k int, v string, bucket int"), [0, 1], batch=1)
+    assert sorted(tuple(r) for r in store.read().collect()) == [(3, "c", 0)]
+    assert store.read([1]) is None

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the borrower jobs, used by the tests as an independent check."""
+"""Result SQL (DuckDB dialect) for the borrower jobs, used by the tests as an independent check."""
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue jobs, used by the tests."""
+"""Result SQL (DuckDB dialect) for the catalogue jobs, used by the tests."""
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 

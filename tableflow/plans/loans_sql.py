@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the loan jobs, used by the tests as an independent check."""
+"""Result SQL (DuckDB dialect) for the loan jobs, used by the tests as an independent check."""
 
 ROWS_CTE = """
 rows AS (SELECT DISTINCT * FROM loan_schedule)"""

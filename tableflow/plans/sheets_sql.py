@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sheet normalisation jobs, used by the tests."""
+"""Result SQL (DuckDB dialect) for the sheet normalisation jobs, used by the tests."""
 
 ENROLMENT_ROWS_CTE = """
 filled AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ticket jobs return, used by the tests as an
+"""Result SQL (DuckDB dialect) stating what the ticket jobs return, used by the tests as an
 independent check of the Spark plans. Tables are referenced by their names as views."""
 
 STAGED_CTE = """

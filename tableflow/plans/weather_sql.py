@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather jobs, used by the tests."""
+"""Result SQL (DuckDB dialect) for the weather jobs, used by the tests."""
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

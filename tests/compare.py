@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Helpers to compare a Spark result with DuckDB result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -62,5 +62,5 @@ def assert_same(df, con, sql: str, digits: int = 6) -> None:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(
-            f"spark rows {sum(got.values())} vs reference {sum(want.values())}; "
+            f"spark rows {sum(got.values())} vs DuckDB {sum(want.values())}; "
             f"unexpected {extra}; missing {missing}")

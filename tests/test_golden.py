@@ -192,3 +192,36 @@ def test_catalog_golden(spark):
                                  "id int, category_id int, rate int, title string, author string, landed_at timestamp")
     merged = {r.id: r.rate for r in merge_latest(rows).collect()}
     assert merged == {7: 5, 8: 3}
+
+
+def test_infer_types_golden(spark):
+    from tableflow.operators.profile import infer_types
+
+    rows = [("1", "1", "1.5", "2024-01-01 10:00:00", " 7", None),
+            ("-2", "99999999999", "1e3", "2024-02-29 23:59:59", "7", ""),
+            ("", "", "x", "2024-02-30 00:00:00", "", None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
+    got = {r.col_name: (r.inferred_type, r.considered) for r in infer_types(df).collect()}
+    assert got == {"a": ("int", 2), "b": ("bigint", 2), "c": ("string", 3), "d": ("string", 3),
+                   "e": ("string", 2), "f": ("string", 0)}
+    valid_ts = df.where("d <> '2024-02-30 00:00:00'")
+    assert {r.col_name: r.inferred_type for r in infer_types(valid_ts, ["c", "d"]).collect()} == \
+        {"c": "double", "d": "timestamp"}
+
+
+def test_profiles_of_an_empty_table_are_zero(spark):
+    from tableflow.operators.profile import missing_counts, null_counts
+
+    empty = spark.createDataFrame([], "a string, b double")
+    assert tuple(null_counts(empty).first()) == (0, 0)
+    assert tuple(missing_counts(empty).first()) == (0, 0)
+    assert sorted(tuple(r) for r in null_report(empty).collect()) == [("a", 0), ("b", 0)]
+
+
+def test_quality_report_of_an_empty_log_is_zero(spark, tmp_path):
+    from tableflow.sources.tables import SCHEMAS
+
+    folder = str(tmp_path)
+    spark.createDataFrame([], SCHEMAS["ticket_changes"]).write.parquet(f"{folder}/ticket_changes.parquet")
+    row = tickets.ticket_log_quality_report(spark, folder).first()
+    assert set(row.asDict().values()) == {0}

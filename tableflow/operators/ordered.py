@@ -315,8 +315,8 @@ def time_to_next(df: DataFrame, entity: Sequence[str], time: str, order_by: Sequ
                  **kw) -> DataFrame:
     """Add ``out``: time from each row to the entity's next row in ``unit_seconds``; the last row
     gets ``last`` (null by default). ``time`` holds epoch seconds."""
-    scanned = ordered_scan(df, list(order_by or [time]), entity, nexts={"_next_t": time},
-                           segment_by=time, **kw)
+    kw.setdefault("segment_by", time)
+    scanned = ordered_scan(df, list(order_by or [time]), entity, nexts={"_next_t": time}, **kw)
     gap = (F.col("_next_t") - F.col(time)) / F.lit(float(unit_seconds))
     if last is not None:
         gap = F.coalesce(gap, F.lit(float(last)))

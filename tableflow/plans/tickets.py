@@ -39,8 +39,6 @@ GROUP_FIELD = "gname2"
 # Statuses after which a further status change counts as a reopening.
 DONE_STATUSES = ("Resolved", "Closed")
 
-TIMELINE_COLUMNS = ["ticket", "status_time", "hours", "status", "group_name", "assigned"]
-
 
 # --------------------------------------------------------------------------------------- staging
 

@@ -76,3 +76,24 @@ def test_first_n_per_group_and_global(spark):
     per = first_n(df, 3, ["i"], ["k"]).collect()
     assert sorted((r.k, r.i) for r in per) == [(k, i) for k in range(3) for i in range(3)]
     assert [r.i for r in first_n(df, 4, ["i"]).collect()] == [0, 0, 0, 1]
+
+
+def test_convenience_operators(spark):
+    from pyspark.sql import functions as F
+
+    from tableflow.operators.ordered import fill_forward, running_total, seed_first, time_to_next, with_ordinal
+
+    rows = [(1, 0, None, 1), (1, 60, "a", None), (1, 60, None, 2), (1, 7200, None, 3), (2, 30, None, None), (2, 90, "b", 4)]
+    df = spark.createDataFrame(rows, "k int, t long, v string, x int").withColumn("id", F.monotonically_increasing_id())
+    for cuts in ([], [50.0]):
+        kw = dict(cut_points=cuts, segment_by="t")
+        filled = fill_forward(df, ["v"], ["t", "id"], ["k"], **kw).orderBy("k", "t", "id").collect()
+        assert [r.v for r in filled] == [None, "a", "a", "a", None, "b"]
+        totals = running_total(df, {"s": "x"}, ["t", "id"], ["k"], keep_nulls=True, **kw).orderBy("k", "t", "id")
+        assert [r.s for r in totals.collect()] == [1, None, 3, 6, None, 4]
+        ords = with_ordinal(df, "n", ["t", "id"], **kw).orderBy("n").collect()
+        assert [r.n for r in ords] == [1, 2, 3, 4, 5, 6] and [r.t for r in ords] == sorted(r[1] for r in rows)
+        gaps = time_to_next(df, ["k"], "t", ["t", "id"], last=0.0, **kw).orderBy("k", "t", "id").collect()
+        assert [r.hours for r in gaps] == [60 / 3600, 0.0, 7140 / 3600, 0.0, 60 / 3600, 0.0]
+        seeded = seed_first(df, "v", "", F.col("v").isNull(), ["k"], ["t", "id"], **kw).orderBy("k", "t", "id")
+        assert [r.v for r in seeded.collect()] == ["", "a", None, None, "", "b"]

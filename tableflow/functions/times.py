@@ -21,7 +21,7 @@ def epoch_to_timestamp(c: Column | str) -> Column:
 
 def epoch_to_utc_date(c: Column | str) -> Column:
     """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(_col(c) / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(c) / 86400).try_cast("int"))
 
 
 def utc_date(ts: Column | str) -> Column:

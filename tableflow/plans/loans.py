@@ -225,7 +225,7 @@ def loan_effective_rate(spark: SparkSession, data_dir: str, iterations: int = 16
             above = fd["f"] > 0  # still too much present value: the root lies to the right
             lo = F.when(above, b["r"]).otherwise(b["lo"])
             hi = F.when(above, b["hi"]).otherwise(b["r"])
-            newton = b["r"] - fd["f"] / fd["d"]
+            newton = b["r"] - F.try_divide(fd["f"], fd["d"])  # null (so: bisect) on a flat slope
             inside = (fd["d"] < 0) & (newton > lo) & (newton < hi)
             nxt = F.when(fd["f"] == 0, b["r"]).when(inside, newton).otherwise((lo + hi) / 2)
             return F.struct(lo.alias("lo"), hi.alias("hi"), nxt.alias("r"))

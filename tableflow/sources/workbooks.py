@@ -33,6 +33,8 @@ _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _RANGE = re.compile(r"^(?:'?(?P<sheet>[^'!]+)'?!)?(?P<c0>[A-Z]+)(?P<r0>[0-9]+):(?P<c1>[A-Z]+)(?P<r1>[0-9]+)$")
 # Day zero of workbook date serial numbers (the 1900 date system).
 SERIAL_EPOCH = "1899-12-30"
+# First serial number past 9999-12-31, the last date a workbook can hold.
+MAX_SERIAL = 2958466
 
 
 def column_index(letters: str) -> int:
@@ -152,11 +154,13 @@ def _typed(cell: Column, dtype) -> Column:
     """Cell text to a declared type; date cells are serial day numbers or ISO text."""
     if isinstance(dtype, DateType):
         serial = cell.try_cast("double")
-        return F.coalesce(F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(serial).cast("int")),
-                          F.try_to_date(cell))
+        in_range = (serial >= 0) & (serial < MAX_SERIAL)
+        from_serial = F.when(in_range, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(serial).cast("int")))
+        return F.coalesce(from_serial, F.try_to_date(cell))
     if isinstance(dtype, TimestampType):
         serial = cell.try_cast("decimal(20,10)")
-        from_serial = F.timestamp_seconds(F.round((serial - F.lit(25569)) * F.lit(86400), 3))
+        in_range = (serial >= 0) & (serial < MAX_SERIAL)
+        from_serial = F.when(in_range, F.timestamp_seconds(F.round((serial - F.lit(25569)) * F.lit(86400), 3)))
         return F.coalesce(from_serial, F.try_to_timestamp(cell))
     return cell.try_cast(dtype)
 

@@ -116,3 +116,22 @@ def test_loan_schedule_stage_refuses_repeated_keys(spark, small_dir, tmp_path):
         raise AssertionError("load should be refused")
     except LoadRefused:
         assert not os.path.exists(target)
+
+
+def test_effective_rate_edge_schedules(spark, tmp_path):
+    """Made-up schedules: all-zero payments (no rate), payments summing exactly to the debt (rate 0),
+    and a gap in the numbering (not a complete schedule)."""
+    from datetime import date
+    from decimal import Decimal as D
+
+    from tableflow.sources.tables import SCHEMAS
+
+    rows = []
+    for n in range(1, 4):
+        rows.append((1, "General", n, date(2024, n, 1), D("0.00"), D("0.00"), D("0.00"), D("300.00")))
+        rows.append((2, "General", n, date(2024, n, 1), D("100.00"), D("100.00"), D("0.00"), D(300 - 100 * n)))
+    rows.append((3, "General", 1, date(2024, 1, 1), D("10.00"), D("10.00"), D("0.00"), D("90.00")))
+    rows.append((3, "General", 3, date(2024, 3, 1), D("10.00"), D("10.00"), D("0.00"), D("70.00")))
+    spark.createDataFrame(rows, SCHEMAS["loan_schedule"]).write.parquet(str(tmp_path / "loan_schedule.parquet"))
+    got = {r.loan_id: r.monthly_rate for r in loans.loan_effective_rate(spark, str(tmp_path)).collect()}
+    assert got[1] is None and abs(got[2]) < 1e-12 and 3 not in got

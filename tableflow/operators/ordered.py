@@ -73,7 +73,8 @@ def segment_plan(stats: DataFrame, column: str, rows_per_segment: int | None = N
     if k <= 1:
         return n, []
     probs = [i / k for i in range(1, k)]
-    accuracy = max(100, int(1 / relative_error))
+    # The sketch must resolve ranks finer than one segment, so its accuracy grows with k.
+    accuracy = max(int(1 / relative_error), 8 * k)
     cut = stats.agg(
         F.percentile_approx(F.col(column).cast("double"), probs, accuracy).alias("q")).first()["q"]
     return n, sorted({float(x) for x in cut if x is not None})

@@ -31,9 +31,16 @@ STAGED_SCHEDULE_DDL = (
 TOTAL = "decimal(28,2)"
 
 
+SCHEDULE_KEY = ["loan_id", "sheet", "number"]
+
+
 def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule rows with exact repeats kept once."""
-    return read_table(spark, data_dir, "loan_schedule").dropDuplicates()
+    """Schedule rows with exact repeats kept once.
+
+    Rows equal in (loan, sheet, number) are copies of one another, so de-duplicating on that key
+    is the same as on every column; it lets each job read only the columns it uses.
+    """
+    return read_table(spark, data_dir, "loan_schedule").dropDuplicates(SCHEDULE_KEY)
 
 
 def _number_stats(spark: SparkSession, data_dir: str) -> DataFrame:

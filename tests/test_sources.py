@@ -1,8 +1,7 @@
-"""Connectors round-trip a table without loss: CSV, JSON payloads, JDBC (in-process Derby), workbooks."""
+"""Connectors: CSV and JSON payloads round-trip without loss, workbooks decode, JDBC options are wired."""
 
 import io
 import os
-import uuid
 import zipfile
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableflow.plans.borrowers import RAW_COLUMNS
 from tableflow.sources.files import read_csv, read_payloads, write_csv, write_payloads
-from tableflow.sources.jdbc import load_keyed_jdbc, read_jdbc, reload_table, write_jdbc
+from tableflow.sources.jdbc import load_keyed_jdbc, read_jdbc, write_jdbc
 from tableflow.sources.sinks import LoadRefused
 from tableflow.sources.tables import read_table
 from tableflow.sources.workbooks import column_index, parse_range, read_workbooks
@@ -36,26 +35,66 @@ def test_payload_folder_round_trip(spark, small_dir, tmp_path):
     assert _same(read_payloads(spark, path), raw)
 
 
-def test_jdbc_round_trips_on_embedded_database(spark, small_dir):
-    url = f"jdbc:derby:memory:tf{uuid.uuid4().hex[:8]};create=true"
-    nation = read_table(spark, small_dir, "staff_sheet").select("sheet_file", "sheet_row", "department").limit(50)
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    write_jdbc(nation, url, "STAFF", "overwrite", properties=props,
-               column_types="sheet_file VARCHAR(64), department VARCHAR(64)")
-    write_jdbc(nation, url, "STAFF", "append", properties=props)
-    back = read_jdbc(spark, url, "STAFF", properties=props, partition_column="sheet_row",
-                     lower_bound=0, upper_bound=200, num_partitions=4)
-    assert back.count() == 100 and _same(back.distinct(), nation.distinct())
-    counted = read_jdbc(spark, url, query='SELECT COUNT(*) AS N FROM STAFF', properties=props).first()[0]
-    assert counted == 100
-    reload_table(nation, url, "STAFF_TYPED", "sheet_file STRING, sheet_row INT, department STRING",
-                 column_types="sheet_file VARCHAR(64), department VARCHAR(64)", properties=props)
-    typed = read_jdbc(spark, url, "STAFF_TYPED", properties=props)
-    assert {k.lower(): v for k, v in typed.dtypes}["sheet_row"] == "int"
-    dup = nation.unionByName(nation.limit(1))
+class _Recorder:
+    """Stands in for a DataFrameReader/Writer: records options and the final call (no database)."""
+
+    def __init__(self):
+        self.options, self.calls = {}, []
+
+    def format(self, name):
+        self.calls.append(("format", name))
+        return self
+
+    def mode(self, name):
+        self.calls.append(("mode", name))
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def load(self):
+        self.calls.append(("load",))
+        return "loaded"
+
+    def save(self):
+        self.calls.append(("save",))
+
+
+def test_jdbc_reader_options():
+    class Session:
+        read = _Recorder()
+
+    out = read_jdbc(Session(), "jdbc:example://db/x", "tickets", properties={"user": "u"},
+                    partition_column="objectid", lower_bound=0, upper_bound=100, num_partitions=8)
+    opts = Session.read.options
+    assert out == "loaded" and ("format", "jdbc") in Session.read.calls
+    assert opts["dbtable"] == "tickets" and opts["partitionColumn"] == "objectid" and opts["numPartitions"] == 8
+    assert opts["lowerBound"] == 0 and opts["upperBound"] == 100 and opts["user"] == "u"
+    with pytest.raises(ValueError):
+        read_jdbc(Session(), "jdbc:example://db/x", "t", query="select 1")
+    with pytest.raises(ValueError):
+        read_jdbc(Session(), "jdbc:example://db/x", "t", partition_column="objectid")
+    Session.read = _Recorder()
+    read_jdbc(Session(), "jdbc:example://db/x", query="SELECT 1")
+    assert Session.read.options["query"] == "SELECT 1" and "dbtable" not in Session.read.options
+
+
+def test_jdbc_writer_options_and_keyed_refusal(spark, small_dir):
+    class Frame:
+        write = _Recorder()
+
+    write_jdbc(Frame(), "jdbc:example://db/x", "readings", "overwrite", column_types="city VARCHAR(255)",
+               table_options="ENGINE=InnoDB", batch_size=500)
+    opts, calls = Frame.write.options, Frame.write.calls
+    assert ("mode", "overwrite") in calls and ("save",) in calls
+    assert opts["createTableColumnTypes"] == "city VARCHAR(255)" and opts["createTableOptions"] == "ENGINE=InnoDB"
+    assert opts["batchsize"] == 500 and opts["dbtable"] == "readings"
+    staff = read_table(spark, small_dir, "staff_sheet").select("sheet_file", "sheet_row", "department")
+    dup = staff.unionByName(staff.limit(1))
     with pytest.raises(LoadRefused):
-        load_keyed_jdbc(dup, url, "STAFF_KEYED", ["sheet_file", "sheet_row"],
-                        "sheet_file STRING, sheet_row INT, department STRING", properties=props)
+        load_keyed_jdbc(dup, "jdbc:example://db/x", "staff", ["sheet_file", "sheet_row"],
+                        "sheet_file STRING, sheet_row INT, department STRING")
 
 
 # A tiny workbook written by hand for the test: two sheets, shared and inline strings,

@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_SEGMENT = 2_000_000
 # Session setting that overrides the segment size for every scan of the session.
 ROWS_PER_SEGMENT_CONF = "spark.tableflow.rowsPerSegment"
+# Planned rows per partition of an explicit shuffle (see shuffle_partitions).
+DEFAULT_ROWS_PER_PARTITION = 1_000_000
 
 _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
@@ -47,8 +49,6 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-DEFAULT_ROWS_PER_PARTITION = 1_000_000
-
 
 def rows_per_segment_for(spark, given: int | None = None) -> int:
     """The segment size: ``given``, else the session setting ``spark.tableflow.rowsPerSegment``,
@@ -128,6 +128,7 @@ def ordered_scan(
     rows_per_segment: int | None = None,
     cut_points: Sequence[float] | None = None,
     segments: Column | None = None,
+    non_null_keys: bool = False,
 ) -> DataFrame:
     """Add ordered-scan columns to ``df`` (see the module docstring); output maps name -> input column.
 
@@ -138,6 +139,9 @@ def ordered_scan(
     computation altogether (``[]`` forces one segment per key). ``segments`` instead gives the
     segment of each row directly: any orderable expression (a struct for a lexicographic key) that
     never decreases along the order, such as (file, block of rows) for a whole-folder scan.
+    ``non_null_keys`` declares that ``partition_by`` holds no nulls (the caller filtered them or the
+    data promises it); otherwise nullable keys are carried as (is-null flag, null-filled value)
+    pairs so that rows with a null key keep their carry-in.
     """
     fills, fills_before, sums = dict(fills or {}), dict(fills_before or {}), dict(sums or {})
     nexts, prevs, firsts = dict(nexts or {}), dict(prevs or {}), dict(firsts or {})
@@ -161,6 +165,8 @@ def ordered_scan(
         d = df.withColumn("_seg", segments)
     else:
         d = bucket_by_cut_points(df, segment_by or order_by[0], cut_points, "_seg")
+    d, keys = _join_keys(d, part, non_null_keys)
+    part = keys
     spart = [*part, "_seg"]
     w = Window.partitionBy(*spart).orderBy(*order)
     w_run = w.rowsBetween(_UNB, _CUR)
@@ -200,6 +206,8 @@ def ordered_scan(
     carry_cols += [F.first(f"_sf_{o}").over(ws.rowsBetween(_UNB, _CUR)).alias(f"_c1_{o}") for o in firsts]
     carry = summary.select(*spart, *carry_cols)
 
+    # Every join key is non-null (see _join_keys), so this equi-join keeps the large side's
+    # partitioning by (key, segment) and only the small carry side moves.
     j = local.join(carry, on=spart, how="inner")
     out: dict[str, Column] = {}
     if ordinal:
@@ -226,6 +234,40 @@ def ordered_scan(
     return j.select(*keep, *[e.alias(n) for n, e in out.items()])
 
 
+def _sentinel(dtype) -> Column | None:
+    """A typed stand-in for null in a key; the is-null flag beside it keeps the two apart."""
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.DateType,)):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    return None
+
+
+def _join_keys(df: DataFrame, part: list[str], non_null_keys: bool) -> tuple[DataFrame, list[str]]:
+    """Key columns safe for equi-joins: as they are when non-null, else (flag, filled) pairs."""
+    keys: list[str] = []
+    added: dict[str, Column] = {}
+    for i, c in enumerate(part):
+        field = df.schema[c]
+        if non_null_keys or not field.nullable:
+            keys.append(c)
+            continue
+        fill = _sentinel(field.dataType)
+        value = F.coalesce(F.col(c), fill) if fill is not None else F.coalesce(F.col(c).cast("string"), F.lit(""))
+        added[f"_kn{i}"] = F.col(c).isNull()
+        added[f"_kv{i}"] = value
+        keys += [f"_kn{i}", f"_kv{i}"]
+    return (df.withColumns(added) if added else df), keys
+
+
 def _plain_order_exprs(order_by: Sequence[str | Column]) -> list[str | Column]:
     """Order columns without direction, for building a struct that sorts like the window.
 

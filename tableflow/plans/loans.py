@@ -55,10 +55,11 @@ def cumulative_totals(rows: DataFrame, series: list[str], keep_nulls: bool = Fal
     Null amounts are skipped (a total is null only while every amount so far is null); with
     ``keep_nulls`` a row whose own amount is null shows a null total instead. ``stats`` is a cheap
     frame holding ``number`` (e.g. a pruned scan of the raw table) for sizing the scan segments.
+    Series keys are never null in schedules.
     """
     out = ordered_scan(rows, ["number"], series,
                        sums={"interest_total": "interest_payment", "principal_total": "principal_payment"},
-                       segment_by="number", stats=stats)
+                       segment_by="number", stats=stats, non_null_keys=True)
     if keep_nulls:
         out = out.withColumns({
             "interest_total": F.when(F.col("interest_payment").isNotNull(), F.col("interest_total")),
@@ -171,7 +172,7 @@ def loan_schedule_consistency(spark: SparkSession, data_dir: str, tolerance: flo
     rows = schedule_rows(spark, data_dir).withColumnRenamed("sheet", "scenario")
     scan = ordered_scan(rows, ["number"], ["loan_id", "scenario"],
                         prevs={"_prev_number": "number", "_prev_balance": "balance"}, segment_by="number",
-                        stats=_number_stats(spark, data_dir))
+                        stats=_number_stats(spark, data_dir), non_null_keys=True)
     tol = F.lit(tolerance).cast("decimal(18,2)")
     split_sum = (F.col("principal_payment") + F.col("interest_payment")).cast(TOTAL)
     split_bad = (F.col("payment_amount").isNotNull() & F.col("principal_payment").isNotNull()

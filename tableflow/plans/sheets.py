@@ -23,8 +23,10 @@ ROWS_PER_BLOCK = 100_000
 
 
 def fill_within_files(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Fill ``columns`` from the nearest non-null row above in the same file; leading rows stay null."""
-    return fill_forward(df, columns, ["sheet_row"], ["sheet_file"], segment_by="sheet_row")
+    """Fill ``columns`` from the nearest non-null row above in the same file; leading rows stay null.
+    Every sheet row names its file, so the file key is never null."""
+    return fill_forward(df, columns, ["sheet_row"], ["sheet_file"], segment_by="sheet_row",
+                        non_null_keys=True)
 
 
 def _enrolments(spark: SparkSession, data_dir: str) -> DataFrame:

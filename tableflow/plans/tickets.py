@@ -135,7 +135,8 @@ def timeline_rows(changes: DataFrame, *, stats: DataFrame | None = None,
         seg = bucket_by_cut_points(rows, "restime", cut_points, "_seg").repartition(
             shuffle_partitions(spark, n_rows), "objectid", "_seg")
         inst = timeline_instants(seg, by=("_seg",))
-        scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], segments=F.col("_seg"), **common)
+        scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], segments=F.col("_seg"),
+                            non_null_keys=True, **common)
     else:
         inst = timeline_instants(rows.repartition(shuffle_partitions(spark, n_rows), "objectid"))
         scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], cut_points=[], **common)

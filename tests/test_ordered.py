@@ -97,3 +97,13 @@ def test_convenience_operators(spark):
         assert [r.hours for r in gaps] == [60 / 3600, 0.0, 7140 / 3600, 0.0, 60 / 3600, 0.0]
         seeded = seed_first(df, "v", "", F.col("v").isNull(), ["k"], ["t", "id"], **kw).orderBy("k", "t", "id")
         assert [r.v for r in seeded.collect()] == ["", "a", None, None, "", "b"]
+
+
+def test_null_keys_keep_their_rows_when_segmented(spark):
+    rows = [(None, 1, "a"), (None, 5, None), (None, 9, None), (1, 2, "b"), (1, 8, None)]
+    df = spark.createDataFrame(rows, "k int, t int, v string")
+    for cuts in ([], [4.0], [4.0, 6.0]):
+        got = ordered_scan(df, ["t"], ["k"], fills={"f": "v"}, ordinal="n", cut_points=cuts,
+                           segment_by="t").collect()
+        assert sorted((r.k or 0, r.t, r.f, r.n) for r in got) == \
+            [(0, 1, "a", 1), (0, 5, "a", 2), (0, 9, "a", 3), (1, 2, "b", 1), (1, 8, "b", 2)]

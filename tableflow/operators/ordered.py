@@ -104,9 +104,11 @@ def bucket_by_cut_points(df: DataFrame, column: str, cut_points: Sequence[float]
     tmp = f"{out}__src"
     splits = [-math.inf, *cut_points, math.inf]
     staged = df.withColumn(tmp, F.coalesce(F.col(column).cast("double"), F.lit(-math.inf)))
+    # Never null (the input is coalesced above); declaring it non-nullable keeps the optimizer from
+    # adding a not-null filter to only some branches of a plan, which would stop shuffle reuse.
     return (Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
             .transform(staged).drop(tmp)
-            .withColumn(out, F.col(out).cast("int")))
+            .withColumn(out, F.coalesce(F.col(out).cast("int"), F.lit(0))))
 
 
 def ordered_scan(

@@ -35,3 +35,15 @@ def test_scan_prunes_columns(spark, small_dir):
     plan = _plan(tickets.top_busiest_tickets(spark, small_dir))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert scan and all("exported_at" not in line.split("ReadSchema")[1] for line in scan)
+
+
+def test_segmented_timeline_shuffles_the_log_once(spark, small_dir):
+    """Both branches of the carry-in join read one shuffle of the log: the second is a reuse."""
+    raw = read_table(spark, small_dir, "ticket_changes").where("objectid is not null and restime is not null")
+    rows = tickets.timeline_rows(raw.select("objectid", "restime", "fieldname", "fieldvalue"), rows_per_segment=200)
+    rows.collect()
+    final = _plan(rows).split("== Initial Plan")[0]
+    assert "ReusedExchange" in final
+    big = [line for line in final.split("\n")
+           if "Exchange hashpartitioning(objectid" in line and "ReusedExchange" not in line]
+    assert len(big) == 1

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
 
 # A space before more white space or the end: there the white space itself may merge into tokens.
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -41,8 +40,7 @@ class WordEncoder:
         self._words = _Words(self._whole, cached_words)
 
     def _whole(self, text: str) -> bytes:
-        batch = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(batch[0].ids, dtype="<u4").tobytes()
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if not text:

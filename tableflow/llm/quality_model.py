@@ -112,15 +112,16 @@ def train_model(trusted: DataFrame) -> np.ndarray:
         orders.append(table.toPandas())  # at most 64**order rows
         # Lower orders count in how many different contexts a sequence occurs, not how often.
         counts = cut(counts.groupBy((F.col("seq") % CLASSES ** (order - 1)).alias("seq")).agg(F.count(F.lit(1)).alias("n")))
-    p = np.full(1, 1 / CLASSES)
+    p = np.full(1, 1 / CLASSES, np.float32)
     for order, table in enumerate(reversed(orders), start=1):
-        back_off = np.ones(CLASSES ** (order - 1))
+        back_off = np.ones(CLASSES ** (order - 1), np.float32)
         back_off[table["context"]] = table["back_off"]
         # The shorter history drops the sequence's first class; the uniform distribution starts it all.
         shorter = np.broadcast_to(p, CLASSES) if order == 1 else np.tile(p, CLASSES)
-        p = np.repeat(back_off, CLASSES) * shorter
+        p = np.repeat(back_off, CLASSES)
+        p *= shorter
         p[table["seq"]] += table["p"]
-    return np.log(p).astype(np.float16)
+    return np.log(p, out=p).astype(np.float16)
 
 
 def score_documents(docs: DataFrame, model: np.ndarray) -> DataFrame:
@@ -147,7 +148,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     are judged alike. Without trusted text nothing can be judged and every row is kept.
     """
     trusted_ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    model = train_model(docs.join(trusted_ids, "doc_id", "left_semi"))
+    # Trusted ids grow with the corpus, so this join is planned as one that needs no memory for them.
+    model = train_model(docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi"))
     scored = cut(score_documents(docs, model))
     trusted = scored.join(trusted_ids, "doc_id", "left_semi")
     average = trusted.agg((F.sum("nats") / F.sum("chars")).alias("x")).first().x or 0.0

@@ -17,31 +17,35 @@ from pyspark.sql import functions as F
 from tableflow.llm.corpus import cut
 
 
-def hubs(entries: DataFrame) -> DataFrame:
-    """``key``, ``hub`` for each key of ``entries`` (``item``, ``key``) that two items or more share."""
+# Hubs that a bucket gets in turn. The first finds nearly all links; each later pass serves those it missed.
+PASSES = 3
+
+
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """The rows of ``entries`` (``item``, ``key``) whose key two items or more have."""
     sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = entries.join(sizes, "key")
-    reach = shared.groupBy("item").agg(F.sum(F.log2("n")).alias("reach"))
-    return (shared.join(reach, "item").groupBy("key")
-            .agg(F.max(F.struct("reach", "item")).getField("item").alias("hub")))
+    return entries.join(sizes, "key").select("item", "key", "n")
 
 
-def similar_items(entries: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_items(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], passes: int = PASSES) -> DataFrame:
     """Verified links ``a``, ``b`` between items that share a key.
 
-    ``entries`` has distinct rows of ``item`` and ``key``. ``verify`` gets candidate links ``a``, ``b`` and
-    returns the true ones. Ends when no bucket has two items left or a pass confirms no link.
+    ``shared`` comes from :func:`shared_entries`. ``verify`` gets candidate links ``a``, ``b`` and returns the true ones.
     """
     found = None
-    while True:
-        compared = cut(entries.join(hubs(entries), "key"))
-        candidates = compared.where("item != hub").select(F.col("item").alias("a"), F.col("hub").alias("b")).distinct()
+    for _ in range(passes):
+        reach = shared.groupBy("item").agg(F.sum(F.log2("n")).alias("reach"))
+        hubs = (shared.join(reach, "item").groupBy("key")
+                .agg(F.max(F.struct("reach", "item")).getField("item").alias("hub")))
+        compared = cut(shared.join(hubs, "key").where("item != hub").select("item", "key", "hub"))
+        candidates = cut(compared.select(F.col("item").alias("a"), F.col("hub").alias("b")).distinct())
         links = cut(verify(candidates))
         found = links if found is None else found.unionAll(links)
-        if links.isEmpty():
-            return found
         settled = links.select(F.col("a").alias("item"), F.col("b").alias("hub"))
-        entries = compared.where("item != hub").join(settled, ["item", "hub"], "left_anti").select("item", "key")
+        shared = cut(shared_entries(compared.join(settled, ["item", "hub"], "left_anti").select("item", "key")))
+        if links.isEmpty() or shared.isEmpty():
+            break
+    return found
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.llm.corpus import DOCUMENT_COLUMNS, cut, read_corpus
-from tableflow.llm.links import connected_groups, similar_items
+from tableflow.llm.links import connected_groups, shared_entries, similar_items
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -155,7 +155,10 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_
     sketches = cut(sketch(named.where("doc_id IS NOT NULL")))
     copies = cut(sketches.groupBy("digest").agg(F.min("doc_id").alias("item"), F.first("bands").alias("bands")))
     entries = copies.select("item", F.explode("bands").alias("key")).distinct()
-    sets = sketches.select(F.col("doc_id").alias("item"), "shingles")
+    # Only items that share a band with another one are ever compared; the others' sets stay where they are.
+    sharing = cut(shared_entries(entries))
+    sets = cut(sketches.select(F.col("doc_id").alias("item"), "shingles").join(
+        sharing.select("item").distinct().hint("merge"), "item", "left_semi"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,7 +170,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_
                 .join(sets.select(F.col("item").alias("b"), F.col("shingles").alias("y")), "b")
                 .mapInPandas(run, "a long, b long").distinct())
 
-    groups = connected_groups(similar_items(entries, verify))
+    groups = connected_groups(similar_items(sharing, verify))
     of_copies = copies.select("digest", "item").join(groups, "item", "left").select(
         "digest", F.coalesce("root", "item").alias("group_id"))
     return (sketches.select("doc_id", "digest").join(of_copies, "digest")

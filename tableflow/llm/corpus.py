@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableflow.sources.tables import table_path
+from tableflow.sources.tables import shared_dir, table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -17,29 +16,12 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder of the session for files that several tasks read.
-
-    It is the folder of ``spark.checkpoint.dir``, or the one the Spark context already uses. Only a
-    local session may go without; it gets a fresh private folder.
-    """
-    sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not path:
-        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="corpus-")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path.rstrip("/")
-
-
 def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a new table in the shared folder and go on from the written copy.
 
     Unlike an RDD checkpoint, a Parquet copy is compressed, is read by column, and has a known size, so that
     Spark broadcasts it where it is small.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    path = f"{shared_dir(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

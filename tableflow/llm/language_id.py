@@ -83,7 +83,8 @@ def language_profiles(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str
             for lang in set(langs):
                 counts = np.bincount(at[(langs == lang)[owner]], minlength=len(distinct))
                 sums[lang] = sums.get(lang, 0.0) + counts @ vectors.astype(np.float64)
-        yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
 
     sums = (docs.select("text", "lang").mapInPandas(bundle, "lang string, vector array<double>")
             .select("lang", F.posexplode("vector").alias("at", "value")).groupBy("lang", "at").agg(F.sum("value").alias("value"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.llm.corpus import DOCUMENT_COLUMNS, read_corpus
+from tableflow.llm.corpus import DOCUMENT_COLUMNS, cut, read_corpus
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -115,4 +115,6 @@ def quality_rules_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passing_documents(docs: DataFrame) -> DataFrame:
     """The kept documents with their cleaned text."""
-    return judge_documents(docs).where("kept").withColumn("n_chars", F.char_length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    judged = judge_documents(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    # Written first: a filter on the verdict would be pushed below the measures and evaluate them over and over.
+    return cut(judged.select(*DOCUMENT_COLUMNS, "kept")).where("kept").drop("kept")

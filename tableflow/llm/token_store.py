@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.llm.corpus import checkpoint_dir, read_corpus
+from tableflow.llm.corpus import read_corpus
 from tableflow.llm.words import encoder_for, tokenizer_path
+from tableflow.sources.tables import shared_dir
 
 DICTIONARY_BYTES = 112_640
 # The dictionary is fitted on about this many documents; every document is stored, whatever the sample.
@@ -202,6 +203,6 @@ def _token_frame(rows: list[tuple]) -> pd.DataFrame:
 
 def token_store_table(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token store of all documents and list its documents as read back from the files."""
-    folder = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
     manifest = write_tokens(read_corpus(spark, data_dir), folder, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
     return read_tokens(spark, folder, manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

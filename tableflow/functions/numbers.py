@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal or exponent number with an optional sign and no surrounding spaces.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number with an optional sign and no surrounding spaces.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,13 +39,13 @@ def decimal_text_to_double(c: Column | str) -> Column:
 def decimal_text_to_int(c: Column | str) -> Column:
     """Text read as a decimal number, fraction dropped toward zero: ``'1.7'`` gives 1, ``'-1.7'`` -1.
 
-    Goes through an exact decimal where the value fits, so no binary rounding creeps in, and falls
-    back to a double for huge exponents; out-of-range values give null.
+    A plain decimal is cut at its point, so however many decimals follow, nothing is rounded up; only text
+    with an exponent goes through a double. Out-of-range values give null.
     """
     c = _col(c)
-    exact = c.try_cast("decimal(38,9)").try_cast("int")
-    approx = c.try_cast("double").try_cast("int")
-    return F.when(is_decimal_text(c), F.coalesce(exact, approx))
+    whole = F.regexp_replace(c, r"\..*", "")
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(is_decimal_text(c), F.when(c.rlike("[eE]"), c.try_cast("double").try_cast("int")).otherwise(plain))
 
 
 def integer_text_to_int(c: Column | str) -> Column:
@@ -60,4 +60,4 @@ KELVIN_OFFSET = "273.15"
 
 def kelvin_to_celsius(c: Column | str, scale: int = 2) -> Column:
     """Kelvin to degrees Celsius on exact decimals, rounded half to even to ``scale`` places."""
-    return F.bround(_col(c).try_cast("decimal(38,10)") - F.lit(KELVIN_OFFSET).cast("decimal(6,2)"), scale)
+    return F.bround(_col(c).try_cast("decimal(37,18)") - F.lit(KELVIN_OFFSET).cast("decimal(6,2)"), scale)

@@ -50,7 +50,7 @@ def null_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 # Candidate types, narrowest first, for inferring the type of a text column.
 TYPE_ORDER = ("int", "bigint", "double", "timestamp", "string")
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _fits(c: Column, kind: str, timestamp_format: str) -> Column:

@@ -40,7 +40,7 @@ def catalog_seed_append(spark: SparkSession, data_dir: str, at: datetime = DEFAU
     """Job: overwrite the catalogue with the seed rows, then append landed rows whose title is
     exactly ``title``; every row is stamped with one load time ``at``, columns cast to the declared types."""
     target = f"{run_dir(spark, 'catalog_seed_append')}/catalog"
-    stamp = load_time(at)
+    stamp = load_time(at or datetime.now(timezone.utc))  # one time for both writes
     seed = spark.createDataFrame(SEED_ROWS, "id INT, category_id INT, rate INT, title STRING, author STRING")
     write_table(cast_to_schema(seed.withColumn("dt", stamp), CATALOG_DDL), target, "overwrite")
     appended = (typed_incoming(_incoming(spark, data_dir)).where(F.col("title") == title)

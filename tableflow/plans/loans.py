@@ -108,11 +108,12 @@ def loan_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_schedule_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: load schedules into a typed table keyed by (loan, scenario, number).
 
-    The key is validated before anything is written; a repeated or null key refuses the load and
-    leaves the target as it was. The target is then replaced with the declared column types.
+    Rows that repeat as a whole are kept once. The key is then validated before anything is written; a
+    null key, or rows that share a key but differ elsewhere, refuse the load and leave the target as it
+    was. The target is then replaced with the declared column types.
     """
-    staged = cast_to_schema(schedule_rows(spark, data_dir).withColumnRenamed("sheet", "scenario"),
-                            STAGED_SCHEDULE_DDL)
+    rows = read_table(spark, data_dir, "loan_schedule").dropDuplicates()
+    staged = cast_to_schema(rows.withColumnRenamed("sheet", "scenario"), STAGED_SCHEDULE_DDL)
     target = f"{run_dir(spark, 'loan_schedule_stage')}/loan_schedule"
     return load_keyed(staged, target, ["loan_id", "scenario", "number"])
 
@@ -194,16 +195,17 @@ def loan_schedule_consistency(spark: SparkSession, data_dir: str, tolerance: flo
     return write_table(failed, f"{run_dir(spark, 'loan_schedule_consistency')}/schedule_quarantine")
 
 
-def loan_effective_rate(spark: SparkSession, data_dir: str, iterations: int = 16) -> DataFrame:
+def loan_effective_rate(spark: SparkSession, data_dir: str, iterations: int = 120) -> DataFrame:
     """Effective monthly rate of each complete schedule: the r in [0, 1] whose discounted payments
     equal the opening debt, found by safeguarded Newton iteration inside the JVM.
 
     A schedule qualifies when its numbers are exactly 1..N, row 1 has balance and principal, and
     no payment is missing. Each schedule's payments are gathered into one array (a schedule is
     bounded by its term in months). Every iteration evaluates the discounted sum and its derivative
-    in one pass over the array, keeps a bracket [lo, hi] around the root, and takes the Newton step
-    when it stays inside the bracket, else bisects; all of it runs as higher-order functions, so no
-    Python runs on the executors.
+    in one pass over the array and keeps a bracket [lo, hi] around the root. Newton steps alternate with
+    halving the bracket, which Newton alone would narrow very slowly when most is paid at the end, and a
+    schedule is done as soon as a Newton step no longer moves the rate. All of it runs as higher-order
+    functions, so no Python runs on the executors.
     """
     rows = schedule_rows(spark, data_dir)
     per = (rows.groupBy("loan_id", F.col("sheet").alias("scenario"))
@@ -228,20 +230,23 @@ def loan_effective_rate(spark: SparkSession, data_dir: str, iterations: int = 16
         return F.aggregate("flows", zero, add, lambda acc: F.struct(
             (acc["f"] - target).alias("f"), acc["d"].alias("d")))
 
-    def step(b: Column, _i: Column) -> Column:
+    def step(b: Column, i: Column) -> Column:
         def advance(fd: Column) -> Column:
             above = fd["f"] > 0  # still too much present value: the root lies to the right
             lo = F.when(above, b["r"]).otherwise(b["lo"])
             hi = F.when(above, b["hi"]).otherwise(b["r"])
             newton = b["r"] - F.try_divide(fd["f"], fd["d"])  # null (so: bisect) on a flat slope
-            inside = (fd["d"] < 0) & (newton > lo) & (newton < hi)
-            nxt = F.when(fd["f"] == 0, b["r"]).when(inside, newton).otherwise((lo + hi) / 2)
-            return F.struct(lo.alias("lo"), hi.alias("hi"), nxt.alias("r"))
+            settled = F.coalesce(F.abs(newton - b["r"]) <= 1e-16 + 4e-16 * b["r"], F.lit(False))
+            inside = (fd["d"] < 0) & (newton >= lo) & (newton <= hi) & (i % 2 == 1)
+            nxt = F.when((fd["f"] == 0) | settled, b["r"]).when(inside, newton).otherwise((lo + hi) / 2)
+            done = (fd["f"] == 0) | settled | (hi - lo <= 1e-16)
+            return F.struct(lo.alias("lo"), hi.alias("hi"), nxt.alias("r"), done.alias("done"))
 
         # A one-element transform binds the pass over the payments to a variable, so it runs once.
-        return F.transform(F.array(value_and_slope(b["r"])), advance)[0]
+        return F.when(b["done"], b).otherwise(F.transform(F.array(value_and_slope(b["r"])), advance)[0])
 
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"), F.lit(0.0).alias("r"))
+    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"), F.lit(0.0).alias("r"),
+                     F.lit(False).alias("done"))
     solved = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)["r"]
     solvable = (value_and_slope(F.lit(0.0))["f"] >= 0) & (value_and_slope(F.lit(1.0))["f"] <= 0)
     rate = F.when(solvable, solved)

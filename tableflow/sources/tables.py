@@ -7,6 +7,7 @@ so a column that changes type upstream fails loudly at the scan rather than deep
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -65,16 +66,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
     Jobs write their staged and final tables below it so that lineage can be cut with a real,
-    shared copy that survives the loss of an executor. When the setting is absent (a laptop or a
-    unit test) a fresh private folder is created and registered once for the session.
+    shared copy that survives the loss of an executor. When the setting is absent, the checkpoint folder
+    of the Spark context is used. A session that runs in one process (a laptop or a unit test) may go
+    without either and gets a fresh private folder; on a cluster that is an error.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="tableflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not path and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(path or tempfile.mkdtemp(prefix="tableflow-"))
+    return (path or context.getCheckpointDir()).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -64,3 +64,12 @@ def assert_same(df, con, sql: str, digits: int = 6) -> None:
         raise AssertionError(
             f"spark rows {sum(got.values())} vs DuckDB {sum(want.values())}; "
             f"unexpected {extra}; missing {missing}")
+
+
+def table_dirs(root: str) -> list[str]:
+    """The smallest scale and, when present, the copy with nulls and repeated keys."""
+    dirs = [os.path.join(root, "sf0.001")]
+    odd = os.path.join(root, "odd")
+    if os.path.isdir(odd):
+        dirs.append(odd)
+    return dirs

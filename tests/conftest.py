@@ -17,10 +17,9 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tableflow-tests-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tableflow-tests-"))
     yield session
 
 
@@ -32,12 +31,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def table_dirs(root: str) -> list[str]:
-    """The smallest scale and, when present, the copy with nulls and repeated keys."""
-    dirs = [os.path.join(root, "sf0.001")]
-    odd = os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs

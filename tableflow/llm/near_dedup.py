@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow.llm.corpus import DOCUMENT_COLUMNS, cut, read_corpus
@@ -29,6 +29,8 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 24, 6
 # Texts are hashed in blocks of about this many bytes, which bounds a task's memory.
 BLOCK_BYTES = 2 << 20
+# Bounds on set sizes are whole numbers; this keeps those that floating point puts just below.
+ROUNDING = 1e-6
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -141,6 +143,43 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / max(len(np.union1d(x, y)), 1)
 
 
+def unsettled_pairs(sharing: DataFrame, groups: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that may still be similar, out of the bands that hold several groups.
+
+    Comparing each band's members with its hub settles families of near copies. What is left are texts that
+    share a band and are mostly unlike, too many to compare in pairs. Sort each set by how rare its shingles are.
+    At the first shingle that two sets share, enough of both must still follow to reach the overlap that
+    ``min_similarity`` asks for. This loses no pair, and a passage that many texts share is common, so it seldom
+    comes that early.
+    """
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            tokens = [np.unique(np.frombuffer(packed, "<u4")).astype(np.int64) for packed in batch["shingles"]]
+            sizes = np.array([len(x) for x in tokens])
+            yield pd.DataFrame({"item": np.repeat(batch["item"].to_numpy(), sizes), "root": np.repeat(batch["root"].to_numpy(), sizes),
+                                "size": np.repeat(sizes, sizes), "token": np.concatenate(tokens)})
+
+    placed = sharing.select("item", "key").join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_items = placed.join(mixed.select("key"), "key", "left_semi").select("item", "root").distinct()
+    tokens = cut(open_items.join(sets.dropDuplicates(["item"]), "item").select("item", "root", "shingles").mapInPandas(
+        unpack, "item long, root long, size long, token long"))
+    spread = tokens.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("root") < F.max("root")).alias("spans"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("n", "token"))
+    # "after" counts a shingle and those behind it. The overlap is at least share * (size of x + size of y).
+    share = min_similarity / (1 + min_similarity)
+    early = cut(tokens.join(spread, "token").withColumn("after", F.col("size") - rank + 1)
+                .where(F.col("spans") & (F.col("after") >= min_similarity * F.col("size") - ROUNDING))
+                .select("item", "root", "size", "token", "after"))
+    # x is the smaller set of a pair, which needs fewer of its shingles.
+    x, y = early.where(F.col("after") >= 2 * share * F.col("size") - ROUNDING).alias("x"), early.alias("y")
+    enough = F.least("x.after", "y.after") >= share * (F.col("x.size") + F.col("y.size")) - ROUNDING
+    ordered = F.struct("x.size", "x.item") < F.struct("y.size", "y.item")
+    return (x.join(y, F.expr("x.token = y.token AND x.root != y.root") & ordered & enough)
+            .select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest id of its group of near duplicates, one row per id.
@@ -170,7 +209,9 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_
                 .join(sets.select(F.col("item").alias("b"), F.col("shingles").alias("y")), "b")
                 .mapInPandas(run, "a long, b long").distinct())
 
-    groups = connected_groups(similar_items(sharing, verify))
+    groups = cut(connected_groups(similar_items(sharing, verify, passes=1)))
+    missed = verify(cut(unsettled_pairs(sharing, groups, sets, min_similarity)))
+    groups = connected_groups(groups.select(F.col("item").alias("a"), F.col("root").alias("b")).unionAll(missed))
     of_copies = copies.select("digest", "item").join(groups, "item", "left").select(
         "digest", F.coalesce("root", "item").alias("group_id"))
     return (sketches.select("doc_id", "digest").join(of_copies, "digest")

@@ -135,6 +135,36 @@ def test_near_duplicates_match_brute_force(spark):
     assert sum(got[i] == root[i] for i in range(len(texts))) >= 0.97 * len(texts)
 
 
+def test_no_link_is_lost_in_a_loose_family(spark):
+    """Copies that are mostly just too unlike each other, so that a hub finds few of the links."""
+    rng, base = random.Random(3), [f"w{i}" for i in range(600)]
+    texts = []
+    for n in range(80):
+        copy, size = list(base), rng.randrange(40, 80)
+        start = rng.randrange(len(base) - size)
+        copy[start:start + size] = [f"own{n}x{i}" for i in range(size)]
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(596)} for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < len(texts)
+    got = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert got == dict(enumerate(root))
+
+
+def test_simhash_is_the_majority_of_word_hashes_at_any_length(spark):
+    texts = [prose(n, words) for n, words in enumerate((5, 90, 511, 512, 3000))]
+    lines = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
+    words = lines.select("id", F.explode(F.split("line", " ")).alias("w")).select("id", F.xxhash64("w").alias("h")).collect()
+    for row in fuzzy_lines.simhash(lines, ["id"]).collect():
+        own = [r.h for r in words if r.id == row.id]
+        assert row.simhash == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in own) > len(own))
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = prose(7, 400), prose(7, 400)[:2000] + prose(8, 60)
     owner, hashes, weights = near_dedup.shingles([a.encode(), b.encode()])

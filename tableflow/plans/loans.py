@@ -319,3 +319,31 @@ def loan_schedule_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_schedule_expand_across(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan term expansion whose totals run on across a loan's scenarios."""
     return expand_schedule(_terms(spark, data_dir), across_scenarios=True)
+
+
+def loan_schedule_vs_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each schedule with the agreed terms of its loan and sheet, to find schedules that deviate.
+
+    A term's payments are constant and numbered from 1, so its totals are ``periods`` times a part and need no
+    expansion. Join and totals share one partitioning by (loan, sheet), of at most 1,200 payments each.
+    """
+    terms = read_table(spark, data_dir, "loan_sheet_terms").where((F.col("periods") >= 1) & F.col("payment").isNotNull())
+
+    def agreed(part: str) -> Column:
+        return F.max((F.col("periods") * F.col(part)).cast(TOTAL))
+
+    differs = (F.col("number").between(1, F.col("periods"))
+               & (F.abs(F.col("payment_amount") - F.col("payment")) > F.lit("0.01").cast("decimal(3,2)")))
+    totals = (schedule_rows(spark, data_dir)
+              .join(terms.select("loan_id", "sheet", "periods", "payment", "principal", "interest"), ["loan_id", "sheet"], "full")
+              .groupBy("loan_id", "sheet").agg(
+                  F.count("number").alias("schedule_payments"),
+                  F.coalesce(F.max("periods"), F.lit(0)).cast("long").alias("term_payments"),
+                  F.sum("principal_payment").alias("schedule_principal"), agreed("principal").alias("term_principal"),
+                  F.sum("interest_payment").alias("schedule_interest"), agreed("interest").alias("term_interest"),
+                  F.count(F.when(differs, 1)).alias("differing_payments"),
+                  F.min(F.when(differs, F.col("number"))).alias("first_difference")))
+    return totals.select(
+        "loan_id", F.col("sheet").alias("scenario"), "schedule_payments", "term_payments", "schedule_principal", "term_principal",
+        (F.col("schedule_principal") - F.col("term_principal")).alias("principal_gap"), "schedule_interest", "term_interest",
+        (F.col("schedule_interest") - F.col("term_interest")).alias("interest_gap"), "differing_payments", "first_difference")

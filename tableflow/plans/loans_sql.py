@@ -115,3 +115,18 @@ SELECT term_id, loan_id, scenario, CASE
     WHEN opening IS NULL THEN 'missing_opening' END AS reason
 FROM loan_terms
 WHERE periods IS NULL OR periods < 1 OR payment IS NULL OR opening IS NULL"""
+
+LOAN_SCHEDULE_VS_TERMS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM loan_schedule),
+t AS (SELECT loan_id, sheet, unnest(generate_series(1, periods))::INT AS number, payment, principal, interest
+      FROM loan_sheet_terms WHERE periods >= 1 AND payment IS NOT NULL),
+j AS (SELECT loan_id, sheet, number, s.number AS sn, t.number AS tn, principal_payment, principal, interest_payment, interest,
+        abs(payment_amount - payment) > 0.01 AS differs
+      FROM s FULL JOIN t USING (loan_id, sheet, number))
+SELECT loan_id, sheet AS scenario, count(sn) AS schedule_payments, count(tn) AS term_payments,
+  sum(principal_payment) AS schedule_principal, sum(principal) AS term_principal,
+  sum(principal_payment) - sum(principal) AS principal_gap,
+  sum(interest_payment) AS schedule_interest, sum(interest) AS term_interest,
+  sum(interest_payment) - sum(interest) AS interest_gap,
+  count(*) FILTER (differs) AS differing_payments, min(number) FILTER (differs) AS first_difference
+FROM j GROUP BY loan_id, sheet"""

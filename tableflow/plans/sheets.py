@@ -159,3 +159,31 @@ def staff_sheet_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans = staff_rows(_staff(spark, data_dir)).where(F.col("employee_id").isNull()) \
         .select(*SHEET_ORDER, "job_code", "job")
     return write_table(orphans, f"{run_dir(spark, 'staff_sheet_orphan_rows')}/staff_quarantine")
+
+
+def staff_job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees listed in both folders of staff sheets whose sets of job codes differ, with both sets in order."""
+    def jobs(table: str, name: str) -> DataFrame:
+        rows = staff_rows(read_table(spark, data_dir, table).select(*SHEET_ORDER, "employee_id", "job_code"))
+        return (rows.where(F.col("employee_id").isNotNull()).groupBy("employee_id")
+                .agg(F.sort_array(F.collect_set("job_code")).alias(name)))
+
+    both = jobs("staff_sheet", "jobs_before").join(jobs("staff_sheet_later", "jobs_after"), "employee_id")
+    return both.where("jobs_before != jobs_after")
+
+
+def enrolment_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject and student codes that stand for several subjects, teachers or names, case and outer blanks aside.
+
+    Such codes cannot key a normalised table. Rows are counted per value first, so a code that heads a large part
+    of the sheets is reduced before it is gathered.
+    """
+    keys = {"subject": "subject_code", "teacher": "subject_code",
+            "student_surname": "student_code", "student_first_name": "student_code"}
+    checked = F.array(*[F.struct(F.lit(field).alias("field"), F.col(code).alias("code"), F.lower(F.trim(field)).alias("value"))
+                        for field, code in keys.items()])
+    values = (_enrolments(spark, data_dir).select(F.inline(checked)).where("code IS NOT NULL AND value != ''")
+              .groupBy("field", "code", "value").agg(F.count(F.lit(1)).alias("n")))
+    return (values.groupBy("field", "code")
+            .agg(F.sort_array(F.collect_list("value")).alias("variants"), F.sum("n").alias("listed_rows"))
+            .where(F.size("variants") > 1))

@@ -68,3 +68,21 @@ FROM staff WHERE job_code IS NOT NULL GROUP BY job_code"""
 
 STAFF_SHEET_ORPHAN_ROWS_SQL = "WITH " + STAFF_ROWS_CTE + """
 SELECT sheet_file, sheet_row, job_code, job FROM staff WHERE employee_id IS NULL"""
+
+STAFF_JOB_CHANGES_SQL = "WITH " + ", ".join(f"""
+{name}_rows AS (
+  SELECT job_code, last_value(employee_id IGNORE NULLS) OVER (PARTITION BY sheet_file ORDER BY sheet_row
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS employee_id FROM {table}),
+{name} AS (
+  SELECT employee_id, coalesce(list_sort(list(DISTINCT job_code) FILTER (job_code IS NOT NULL)), []) AS jobs
+  FROM {name}_rows WHERE employee_id IS NOT NULL GROUP BY employee_id)"""
+    for name, table in (("earlier", "staff_sheet"), ("later", "staff_sheet_later"))) + """
+SELECT employee_id, earlier.jobs AS jobs_before, later.jobs AS jobs_after
+FROM earlier JOIN later USING (employee_id) WHERE earlier.jobs != later.jobs"""
+
+ENROLMENT_KEY_CONFLICTS_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{field}' AS field, {code} AS code, lower(trim({field}, ' ')) AS value FROM enrolment_sheet"
+    for field, code in (("subject", "subject_code"), ("teacher", "subject_code"),
+                        ("student_surname", "student_code"), ("student_first_name", "student_code"))) + """)
+SELECT field, code, list_sort(list(DISTINCT value)) AS variants, count(*) AS listed_rows
+FROM v WHERE code IS NOT NULL AND value != '' GROUP BY field, code HAVING count(DISTINCT value) > 1"""

@@ -38,6 +38,10 @@ SCHEMAS: dict[str, str] = {
         "sheet_file STRING, sheet_row BIGINT, employee_id STRING, name STRING, job_code STRING, "
         "job STRING, city STRING, department STRING"
     ),
+    "staff_sheet_later": (
+        "sheet_file STRING, sheet_row BIGINT, employee_id STRING, name STRING, job_code STRING, "
+        "job STRING, city STRING, department STRING"
+    ),
     "catalog_incoming": (
         "id STRING, category_id STRING, rate STRING, title STRING, author STRING, landed_at TIMESTAMP"
     ),
@@ -45,6 +49,10 @@ SCHEMAS: dict[str, str] = {
         "term_id BIGINT, loan_id BIGINT, scenario INT, periods INT, payment DECIMAL(18,2), "
         "principal DECIMAL(18,2), interest DECIMAL(18,2), opening DECIMAL(18,2), rate DECIMAL(9,4)"
     ),
+    "loan_sheet_terms": (
+        "term_id BIGINT, loan_id BIGINT, sheet STRING, periods INT, payment DECIMAL(18,2), "
+        "principal DECIMAL(18,2), interest DECIMAL(18,2), opening DECIMAL(18,2), rate DECIMAL(9,4)"
+    ),
     "loan_schedule": (
         "loan_id BIGINT, sheet STRING, number INT, month DATE, payment_amount DECIMAL(18,2), "
         "principal_payment DECIMAL(18,2), interest_payment DECIMAL(18,2), balance DECIMAL(18,2)"

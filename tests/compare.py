@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "ticket_changes", "weather_payloads", "borrowers", "players", "enrolment_sheet", "staff_sheet",
-    "catalog_incoming", "loan_terms", "loan_schedule",
+    "staff_sheet_later", "catalog_incoming", "loan_terms", "loan_schedule", "loan_sheet_terms",
 ]
 
 

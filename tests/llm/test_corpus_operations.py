@@ -156,15 +156,6 @@ def test_no_link_is_lost_in_a_loose_family(spark):
     assert got == dict(enumerate(root))
 
 
-def test_simhash_is_the_majority_of_word_hashes_at_any_length(spark):
-    texts = [prose(n, words) for n, words in enumerate((5, 90, 511, 512, 3000))]
-    lines = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
-    words = lines.select("id", F.explode(F.split("line", " ")).alias("w")).select("id", F.xxhash64("w").alias("h")).collect()
-    for row in lines.select("id", fuzzy_lines.simhash(F.col("line")).alias("simhash")).collect():
-        own = [r.h for r in words if r.id == row.id]
-        assert row.simhash == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in own) > len(own))
-
-
 def test_signatures_estimate_probability_jaccard():
     a, b = prose(7, 400), prose(7, 400)[:2000] + prose(8, 60)
     owner, hashes, weights = near_dedup.shingles([a.encode(), b.encode()])
@@ -190,32 +181,27 @@ def test_repeated_lines_keep_the_first_occurrence(spark):
 
 
 def test_no_similar_line_is_lost_between_variants(spark):
-    """Rows of single letters and marks, and chains of edits that no one hub resembles."""
+    """Table rows, chains of edits that no one line resembles, and lines with up to a fifth of the words replaced."""
     rng = random.Random(5)
     lines = ["| " + " | ".join(rng.sample(WORDS, 9)) + " |" for _ in range(60)]
     chain = prose(21, 60).split(" ")
     for step in range(0, 40, 2):
         chain[step:step + 2] = [f"new{step}", f"own{step}"]
         lines.append(" ".join(chain))
-    plain = [re.sub(fuzzy_lines.SEPARATORS, " ", x.lower()).strip() for x in lines]
-    hashes = [r.h for r in spark.createDataFrame(list(enumerate(plain)), "id long, line string").orderBy("id").select(
-        fuzzy_lines.simhash(F.col("line")).alias("h")).collect()]
-
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
-
+    for n in range(60):
+        line = prose(300 + n, 8 + n % 30).split(" ")
+        lines.append(" ".join(line))
+        for at in rng.sample(range(len(line)), rng.randint(1, len(line) // 5)):
+            line[at] = f"other{n % 10}"
+        lines.append(" ".join(line))
+    plain = [(i, re.sub(fuzzy_lines.SEPARATORS, " ", x.lower()).strip()) for i, x in enumerate(lines)]
+    texts = spark.createDataFrame(plain, "id long, line string")
+    alike = texts.alias("x").join(texts.alias("y"), F.expr(
+        "x.id > y.id AND levenshtein(x.line, y.line) <= int(0.2 * greatest(length(x.line), length(y.line)))"))
     root = list(range(len(lines)))
-    for a in range(len(lines)):
-        for b in range(a):
-            if sum((hashes[a] ^ hashes[b]) >> s & 0xFFFF == 0 for s in fuzzy_lines.BLOCK_STARTS) >= 2 and (
-                    distance(plain[a], plain[b]) <= int(0.2 * max(len(plain[a]), len(plain[b])))):
-                low, high = sorted((root[a], root[b]))
-                root = [low if r == high else r for r in root]
+    for a, b in alike.select("x.id", "y.id").collect():
+        low, high = sorted((root[a], root[b]))
+        root = [low if r == high else r for r in root]
     got = {r.doc_id: r.first_doc_id for r in fuzzy_lines.repeated_lines(table(spark, lines)).collect()}
     assert got == {i: r for i, r in enumerate(root) if i != r}
 

@@ -180,6 +180,13 @@ def test_repeated_lines_keep_the_first_occurrence(spark):
     assert texts[1] == prose(13) and texts[3] is None and texts[5] == "too short\ntoo short"
 
 
+def test_short_lines_and_scripts_without_blanks_are_folded(spark):
+    chinese = "今天天气很好我们一起去公园散步然后在湖边吃午饭"  # made up for the test
+    texts = ["Read more here", "read more here", chinese, chinese, chinese.replace("午饭", "晚饭"), "} else {", "} else {"]
+    got = {r.doc_id: r.first_doc_id for r in fuzzy_lines.repeated_lines(table(spark, texts)).collect()}
+    assert got == {1: 0, 3: 2, 4: 2}
+
+
 def test_no_similar_line_is_lost_between_variants(spark):
     """Table rows, chains of edits that no one line resembles, and lines with up to a fifth of the words replaced."""
     rng = random.Random(5)

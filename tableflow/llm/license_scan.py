@@ -1,7 +1,8 @@
 """Licences of files, from their notices and from the licence files of the folders above them.
 
-Every line that may hold a notice is compared with known licence notices by the cosine of their sparse
-TF-IDF vectors. Document frequencies come from the whole corpus, so that words of ordinary prose weigh little.
+Whole licence files, header blocks and single lines that may hold a notice are compared with full licence
+texts, standard headers and short notices by the cosine of their sparse TF-IDF vectors. An SPDX identifier is
+taken as it stands. Document frequencies come from the whole corpus, so that words of ordinary prose weigh little.
 A file without a notice inherits the licence file of the nearest folder above it. That join runs over distinct
 folders, each joined to the folders on its own path, not over files.
 """
@@ -9,6 +10,7 @@ folders, each joined to the folders on its own path, not over files.
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +19,47 @@ from tableflow.llm.corpus import cut
 
 # Short notices as licences ask for them or as they are commonly written, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"),
-    "MIT": ("Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
-                "SPDX-License-Identifier: GPL-3.0-only"),
-    "GPL-2.0": ("This program is licensed under the GNU General Public License, version 2",
-                "SPDX-License-Identifier: GPL-2.0-only"),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"),
-    "MPL-2.0": ("This file is subject to the terms of the Mozilla Public License, version 2.0",
-                "SPDX-License-Identifier: MPL-2.0"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
+    "MIT": ("Released under the MIT License", "Licensed under the MIT License",),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",),
+    "GPL-2.0": ("This program is licensed under the GNU General Public License, version 2",),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License",),
+    "MPL-2.0": ("This file is subject to the terms of the Mozilla Public License, version 2.0",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "Licensed under the Creative Commons Attribution 4.0 License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License",),
+    "ISC": ("Licensed under the ISC License",),
+    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3",),
+    "LGPL-2.1": ("This library is licensed under the GNU Lesser General Public License, version 2.1",),
 }
-# A notice holds one of these; other lines are not compared.
-CUE = r"(?i)licen[sc]e|spdx"
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} for more details.
+
+You should have received a copy of the GNU {kind} along with this {work}. If not, see <https://www.gnu.org/licenses/>."""
+# Headers that licences ask for at the top of each file. Their first paragraph alone names the licence too.
+HEADERS = {
+    "GPL-3.0": _GNU_HEADER.format(work="program", kind="General Public License", version="3"),
+    "GPL-2.0": _GNU_HEADER.format(work="program", kind="General Public License", version="2"),
+    "LGPL-3.0": _GNU_HEADER.format(work="library", kind="Lesser General Public License", version="3"),
+    "LGPL-2.1": _GNU_HEADER.format(work="library", kind="Lesser General Public License", version="2.1"),
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+}
+# Full texts, one file for each licence.
+FULL_TEXTS = Path(__file__).with_name("licences")
+# A notice holds one of these; other lines and blocks are not compared.
+CUE = r"(?i)licen[sc]e|permission is hereby|permission to use|redistribution and use"
+SPDX = r"(?i)SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*)"
 LICENCE_FILES = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 MIN_COSINE = 0.7
 
@@ -42,8 +70,18 @@ def terms(line: Column) -> Column:
 
 
 def _template_terms() -> list[tuple[str, list[str]]]:
-    return [(name, [t for t in re.split(r"[\W_]+", text.lower()) if t])
-            for name, texts in TEMPLATES.items() for text in texts]
+    texts = [(name, text) for name, short in TEMPLATES.items() for text in short]
+    texts += [(name, text) for name, header in HEADERS.items() for text in dict.fromkeys((header, header.split("\n\n")[0]))]
+    texts += [(file.stem, file.read_text("utf-8")) for file in sorted(FULL_TEXTS.glob("*.txt"))]
+    return [(name, [t for t in re.split(r"[\W_]+", text.lower()) if t]) for name, text in texts]
+
+
+def _passages(files: DataFrame) -> DataFrame:
+    """``path``, ``line_no`` and ``line``: lines and blocks that may hold a notice, and licence files as a whole."""
+    lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(CUE) & ~line.rlike(SPDX))
+    blocks = F.filter(F.split("text", r"\n[ \t\r]*\n", -1), lambda block: block.contains("\n") & block.rlike(CUE))
+    whole = F.when(F.col("path").rlike(LICENCE_FILES), F.array("text")).otherwise(F.array().cast("array<string>"))
+    return files.where("text IS NOT NULL").select("path", F.posexplode(F.concat(lines, blocks, whole)).alias("line_no", "line"))
 
 
 def notices(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -52,9 +90,9 @@ def notices(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     vocabulary = sorted({t for _, ts in templates for t in ts})
     spark = files.sparkSession
     # Document frequency of the templates' words; a word that no template has counts as rare.
-    words = F.array_intersect(terms(F.col("text")), F.array(*map(F.lit, vocabulary)))
-    frequency = {r.term: r.n for r in files.select(F.explode(words).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
+    known_terms = F.broadcast(spark.createDataFrame([(t,) for t in vocabulary], "term string"))
+    words = files.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).join(known_terms, "term")
+    frequency = {r.term: r.n for r in words.groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = files.count()
     idf = spark.createDataFrame([(t, _idf(total, frequency.get(t, 0))) for t in vocabulary], "term string, idf double")
     vectors = []
@@ -63,9 +101,8 @@ def notices(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
         norm = sum(w * w for w in weights.values()) ** 0.5
         vectors += [(number, name, t, w / norm) for t, w in weights.items()]
     known = F.broadcast(spark.createDataFrame(vectors, "template int, license string, term string, weight double"))
-    # One row per word of a candidate line.
-    candidates = (files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-                  .where(F.col("line").rlike(CUE)))
+    # One row per word of a candidate passage.
+    candidates = _passages(files)
     weighted = (candidates.select("path", "line_no", F.explode(terms(F.col("line"))).alias("term"))
                 .groupBy("path", "line_no", "term").agg(F.count(F.lit(1)).alias("tf"))
                 .join(F.broadcast(idf), "term", "left")
@@ -74,9 +111,12 @@ def notices(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     scores = (weighted.join(known, "term").groupBy("path", "line_no", "template", "license")
               .agg(F.sum(F.col("w") * F.col("weight")).alias("dot")).join(norms, ["path", "line_no"])
               .withColumn("score", F.col("dot") / F.col("norm")).where(F.col("score") >= min_cosine))
-    # Ties go to the licence first in the alphabet.
-    best = F.min(F.struct((-F.col("score")).alias("s"), F.col("license"))).alias("best")
-    return scores.groupBy("path").agg(best).select("path", "best.license", (-F.col("best.s")).alias("score"))
+    named = files.select("path", F.regexp_replace(F.regexp_extract("text", SPDX, 1), "-(only|or-later)", "").alias("license")).where(
+        "license != ''").select("path", "license", F.lit(1.0).alias("score"), F.lit(0).alias("kind"))
+    # An identifier counts before any likeness. Ties go to the licence first in the alphabet.
+    best = F.min(F.struct("kind", (-F.col("score")).alias("s"), F.col("license"))).alias("best")
+    return (scores.select("path", "license", "score", F.lit(1).alias("kind")).unionAll(named)
+            .groupBy("path").agg(best).select("path", "best.license", (-F.col("best.s")).alias("score")))
 
 
 def _idf(total: int, n: int) -> float:

@@ -259,6 +259,28 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                    "a/b/c/x.txt": ("Apache-2.0", "a/b/COPYING"), "a/b/z.txt": ("CC-BY-NC-4.0", "a/b/z.txt")}
 
 
+def test_licence_texts_headers_and_identifiers_are_recognised(spark):
+    """Standard wordings with made-up owners."""
+    mit = """The MIT License (MIT)\n\nCopyright (c) 2020 Some Owner\n
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do
+so, subject to the following conditions:\n
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
+    gpl = """# Copyright 2020 Some Owner\n#\n# This file is part of Thing.\n#
+# Thing is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#
+# Thing is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU General Public License for more details.\n\nimport os\n"""
+    bsd = (license_scan.FULL_TEXTS / "BSD-2-Clause.txt").read_text("utf-8")
+    texts = {"m/LICENSE": mit, "m/a.py": "import os", "g.py": gpl, "b/LICENSE": "Copyright 2020 Some Owner\n" + bsd,
+             "i.c": "// SPDX-License-Identifier: ISC\nint x;", "d.c": "/* SPDX-License-Identifier: BSD-2-Clause */"}
+    files = spark.createDataFrame([*texts.items(), *((f"p{i}", prose(i)) for i in range(20))], "path string, text string")
+    got = {r.path: r.license for r in license_scan.scan_licenses(files).where("license IS NOT NULL").collect()}
+    assert got == {"m/LICENSE": "MIT", "m/a.py": "MIT", "g.py": "GPL-3.0", "b/LICENSE": "BSD-2-Clause", "i.c": "ISC", "d.c": "BSD-2-Clause"}
+
+
 @pytest.mark.parametrize("rows", ["none", "odd"])
 def test_pipeline_stages_take_empty_and_odd_tables(spark, tmp_path, rows):
     docs = table(spark, ODD if rows == "odd" else [])

@@ -24,8 +24,8 @@ FIRST_DIGIT_BYTES = 64
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     first_digit: int = FIRST_DIGIT_BYTES, growth: int = 8) -> DataFrame:
-    """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``.
+                     first_digit: int = FIRST_DIGIT_BYTES, growth: int = 8, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the columns named in ``carry``.
 
     Rows with byte-for-byte equal texts form a group and the row with the largest id stays
     (``keep_id``). A null text counts as empty. When rows repeat an id, each row counts towards the group
@@ -35,7 +35,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # The row number only tells groups apart; it comes from the scan, which replays identically.
     rest = docs.select(F.col(id_col).alias("doc_id"), F.lit(0).cast("long").alias("grp"),
                        F.monotonically_increasing_id().alias("row"),
-                       F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("rest"))
+                       F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("rest"), *carry)
     width, finished = first_digit, []
     while True:
         digit = F.expr(f"substring(rest, 1, {width})")
@@ -45,10 +45,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         done = (F.col("group_size") == 1) | (F.octet_length("digit") < width)
         step = cut(keyed.join(groups, ["grp", "digit"]).select(
             "doc_id", "keep_id", "group_size", "row", done.alias("done"), F.col("next_grp").alias("grp"),
-            F.when(~done, F.expr(f"substring(rest, {width + 1})")).alias("rest")))
+            F.when(~done, F.expr(f"substring(rest, {width + 1})")).alias("rest"), *carry))
         finished.append(step.where("done").select(
-            "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")))
-        rest = step.where(~F.col("done")).select("doc_id", "grp", "row", "rest")
+            "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), *carry))
+        rest = step.where(~F.col("done")).select("doc_id", "grp", "row", "rest", *carry)
         if rest.isEmpty():
             return reduce(DataFrame.unionAll, finished)
         width *= growth
@@ -56,6 +56,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def exact_duplicates_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duplicates among all documents, with the SHA-256 of each text for outside reference."""
-    docs = read_corpus(spark, data_dir)
-    digests = docs.select("doc_id", F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    digest = F.unhex(F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
+    found = exact_duplicates(read_corpus(spark, data_dir).withColumn("text_sha256", digest), carry=("text_sha256",))
+    return found.withColumn("text_sha256", F.lower(F.hex("text_sha256")))

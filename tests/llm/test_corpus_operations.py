@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -53,6 +54,13 @@ def test_exact_duplicates_with_repeated_and_null_ids(spark):
         (0, 0, 2, True), (0, 0, 2, True), (1, 5, 2, False), (1, 5, 2, False), (5, 5, 2, True), (5, 5, 2, True)]
 
 
+def test_exact_duplicates_table_has_one_row_per_document(spark, tmp_path):
+    table(spark, ["a", "b", "b", "c"], [1, 1, None, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = exact_dedup.exact_duplicates_table(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text_sha256) for r in rows) == sorted(
+        (i, hashlib.sha256(t).hexdigest()) for i, t in [(1, b"a"), (1, b"b"), (0, b"b"), (0, b"c")])
+
+
 def _whole_ids(name, text, end):
     encoder = WordEncoder(tokenizer_path(name))
     encoder._tokenizer.encode_special_tokens = True

@@ -224,6 +224,16 @@ def near_duplicates_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates.
+
+    Rows with a null id belong to no group and all stay. Of rows that repeat the id that stays, one is kept, the one
+    with the smallest text.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
     stays = near_duplicates(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(stays, "doc_id", "left_semi").select(*DOCUMENT_COLUMNS)
+    kept = docs.join(stays, "doc_id", "left_semi")
+    # Only rows of repeated ids are gathered by id; the texts of all others stay where they are.
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
+    one_each = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+                .agg(F.min(F.struct(*DOCUMENT_COLUMNS[1:])).alias("row")).select("doc_id", "row.*"))
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each).unionByName(docs.where("doc_id IS NULL"))

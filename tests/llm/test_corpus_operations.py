@@ -143,6 +143,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert sum(got[i] == root[i] for i in range(len(texts))) >= 0.97 * len(texts)
 
 
+def test_one_of_each_group_keeps_null_ids_and_one_row_of_a_repeated_id(spark):
+    docs = table(spark, [prose(1), prose(1), prose(1), prose(2), prose(3)], [4, 4, 6, None, 7])
+    rows = near_dedup.one_of_each_group(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, prose(2)), (4, prose(1)), (7, prose(3))]
+
+
 def test_no_link_is_lost_in_a_loose_family(spark):
     """Copies that are mostly just too unlike each other, so that a hub finds few of the links."""
     rng, base = random.Random(3), [f"w{i}" for i in range(600)]

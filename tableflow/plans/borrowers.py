@@ -18,6 +18,7 @@ from tableflow.operators.clean import first_failure, impute_mean
 from tableflow.operators.profile import infer_types, null_counts, null_report
 from tableflow.sources.sinks import write_table
 from tableflow.sources.tables import read_table, run_dir
+from tableflow.sources.targets import Target, load
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +54,9 @@ def _borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "borrowers")
 
 
-def cleanse_borrowers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanse_borrowers_clean(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Job: clean the borrower extract and replace the cleaned table."""
-    out = run_dir(spark, "cleanse_borrowers")
-    return write_table(clean_borrowers(_borrowers(spark, data_dir)), f"{out}/borrowers_clean")
+    return load(clean_borrowers(_borrowers(spark, data_dir)), "cleanse_borrowers_clean", target)
 
 
 def cleanse_borrowers_null_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tableflow.functions.times import load_time
 from tableflow.operators.clean import first_failure
 from tableflow.sources.sinks import cast_to_schema, write_table
 from tableflow.sources.tables import read_table, run_dir
+from tableflow.sources.targets import Target, load
 
 CATALOG_DDL = "id INT, category_id INT, rate INT, title STRING, author STRING, dt TIMESTAMP"
 MERGED_DDL = "id INT, category_id INT, rate INT, title STRING, author STRING, landed_at TIMESTAMP"
@@ -82,11 +83,15 @@ def merge_into(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return merge_latest(rows)
 
 
-def catalog_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: merge accepted landed rows into the catalogue table keyed by id, latest landing winning."""
-    target = f"{run_dir(spark, 'catalog_upsert_latest')}/catalog_keyed"
-    merged = merge_into(None, accepted_incoming(_incoming(spark, data_dir)))
-    return write_table(cast_to_schema(merged, MERGED_DDL), target)
+def catalog_upsert_latest(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Job: merge accepted landed rows into the target's catalogue table keyed by id, latest landing winning.
+
+    The table's own rows take part with their landing times, so loading an old extract again changes nothing.
+    """
+    job = "catalog_upsert_latest"
+    existing = target.read(job) if target and target.exists(job) else None
+    merged = merge_into(existing, accepted_incoming(_incoming(spark, data_dir)))
+    return load(cast_to_schema(merged, MERGED_DDL), job, target)
 
 
 def catalog_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

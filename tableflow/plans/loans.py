@@ -20,6 +20,7 @@ from tableflow.operators.ordered import first_n, ordered_scan
 from tableflow.operators.reshape import expand_periods, to_series
 from tableflow.sources.sinks import cast_to_schema, load_keyed, write_table
 from tableflow.sources.tables import read_table, run_dir
+from tableflow.sources.targets import Target, load
 
 BASE_SHEET = "General"
 SCHEDULE_COLUMNS = ["loan_id", "number", "month", "payment_amount", "principal_payment",
@@ -78,11 +79,11 @@ def base_cumulative(spark: SparkSession, data_dir: str, limit: int | None = 1000
     return out.select(*SCHEDULE_COLUMNS, "interest_total", "principal_total")
 
 
-def loan_cumulative(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
+def loan_cumulative(spark: SparkSession, data_dir: str, limit: int = 1000, target: Target | None = None) -> DataFrame:
     """Job: cumulative interest and principal paid over each loan's first ``limit`` base payments,
-    appended to the target table."""
-    target = f"{run_dir(spark, 'loan_cumulative')}/loan_cumulative"
-    return write_table(base_cumulative(spark, data_dir, limit), target, mode="append")
+    appended to the target's table (a new one without ``target``)."""
+    rows = base_cumulative(spark, data_dir, limit)
+    return load(rows, "loan_cumulative") if target is None else target.append("loan_cumulative", rows)
 
 
 def loan_cumulative_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,6 +322,46 @@ def loan_schedule_expand_across(spark: SparkSession, data_dir: str) -> DataFrame
     return expand_schedule(_terms(spark, data_dir), across_scenarios=True)
 
 
+def amortization(terms: DataFrame) -> DataFrame:
+    """Month-by-month repayment of each term with interest charged on the debt still left.
+
+    Interest due is the debt times a twelfth of the yearly rate, rounded half to even to cents; the payment covers it first
+    and then the debt. Every month needs the rounded debt of the month before, which no window can give, so a
+    term's balances are worked out one after the other in an array, of one number per month. All else follows from the balances
+    before and after a month: every payment but the last is paid in full. Terms without a positive payment, opening debt and
+    number of periods, or with a negative rate, give nothing.
+    """
+    money = "decimal(18,2)"
+    valid = terms.where("periods >= 1 AND payment > 0 AND opening > 0 AND rate >= 0")
+
+    def interest(debt: Column) -> Column:
+        return F.least(F.bround(debt * F.col("rate") / 12, 2), F.col("payment")).cast(money)
+
+    def month(before: Column) -> Column:
+        paid_back = F.least(F.col("payment") - interest(before), before)
+        return F.struct(before.alias("before"), (before - paid_back).cast(money).alias("balance"))
+
+    def next_month(months: Column, _: Column) -> Column:
+        debt = F.element_at(months, -1)["balance"]
+        return F.when(debt > 0, F.concat(months, F.array(month(debt)))).otherwise(months)
+
+    months = F.aggregate(F.sequence(F.lit(2), F.col("periods") + 1), F.array(month(F.col("opening"))),
+                         lambda done, i: F.when(i > F.col("periods"), done).otherwise(next_month(done, i)))
+    rows = valid.select("term_id", "loan_id", "scenario", "payment", "rate", "opening",
+                        F.posexplode(months).alias("_i", "_m")).withColumns({
+        "interest": interest(F.col("_m.before")), "principal": (F.col("_m.before") - F.col("_m.balance")).cast(money)})
+    paid = (F.col("principal") + F.col("interest")).cast(money)
+    return rows.select(
+        "term_id", "loan_id", "scenario", (F.col("_i") + 1).alias("number"), paid.alias("payment"), "principal", "interest",
+        F.col("_m.balance").alias("balance"),
+        (F.col("_i").cast("decimal(10,0)") * F.col("payment") + paid - F.col("opening") + F.col("_m.balance")).cast(TOTAL).alias("interest_total"))
+
+
+def loan_amortization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayment of every loan scenario by month, until the debt is paid or the term ends."""
+    return amortization(_terms(spark, data_dir))
+
+
 def loan_schedule_vs_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each schedule with the agreed terms of its loan and sheet, to find schedules that deviate.
 

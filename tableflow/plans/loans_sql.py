@@ -130,3 +130,22 @@ SELECT loan_id, sheet AS scenario, count(sn) AS schedule_payments, count(tn) AS
   sum(interest_payment) - sum(interest) AS interest_gap,
   count(*) FILTER (differs) AS differing_payments, min(number) FILTER (differs) AS first_difference
 FROM j GROUP BY loan_id, sheet"""
+
+# Amounts in cents as whole numbers: debt * rate / 12 has a remainder in 120,000ths, so halves are told apart exactly.
+LOAN_AMORTIZATION_SQL = """
+WITH RECURSIVE t AS (
+  SELECT term_id, loan_id, scenario, periods, (payment * 100)::HUGEINT AS pay, (opening * 100)::HUGEINT AS debt,
+         (rate * 10000)::HUGEINT AS rate
+  FROM loan_terms WHERE periods >= 1 AND payment > 0 AND opening > 0 AND rate >= 0
+),
+m AS (
+  SELECT *, 0 AS number, 0::HUGEINT AS interest, 0::HUGEINT AS principal, 0::HUGEINT AS total FROM t
+  UNION ALL
+  SELECT term_id, loan_id, scenario, periods, pay, debt - least(pay - i, debt), rate, number + 1, i, least(pay - i, debt), total + i
+  FROM (SELECT *, least(pay, q + CASE WHEN 2 * r > 120000 OR (2 * r = 120000 AND q % 2 = 1) THEN 1 ELSE 0 END) AS i
+        FROM (SELECT * EXCLUDE (interest, principal), debt * rate // 120000 AS q, debt * rate % 120000 AS r FROM m)
+        WHERE debt > 0 AND number < periods)
+)
+SELECT term_id, loan_id, scenario, number, (interest + principal)::DECIMAL(38,2) / 100 AS payment, principal::DECIMAL(38,2) / 100,
+       interest::DECIMAL(38,2) / 100, debt::DECIMAL(38,2) / 100 AS balance, total::DECIMAL(38,2) / 100 AS interest_total
+FROM m WHERE number > 0"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tableflow.operators.ordered import fill_forward, ordered_scan
 from tableflow.sources.sinks import write_table
 from tableflow.sources.tables import read_table, run_dir
+from tableflow.sources.targets import Target, load
 
 SHEET_ORDER = ["sheet_file", "sheet_row"]
 STUDENT_COLUMNS = ["student_code", "student_surname", "student_first_name"]
@@ -54,10 +55,9 @@ def normalize_enrolments_subjects(spark: SparkSession, data_dir: str) -> DataFra
     return write_table(subjects(_enrolments(spark, data_dir)), target)
 
 
-def normalize_enrolments_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: write every enrolment row with its subject code filled down, less subject and teacher."""
-    target = f"{run_dir(spark, 'normalize_enrolments')}/enrolments"
-    return write_table(enrolment_rows(_enrolments(spark, data_dir)), target)
+def normalize_enrolments_rows(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Job: replace the enrolment table: every row with its subject code filled down, less subject and teacher."""
+    return load(enrolment_rows(_enrolments(spark, data_dir)), "normalize_enrolments_rows", target)
 
 
 def normalize_enrolments_links(spark: SparkSession, data_dir: str) -> DataFrame:

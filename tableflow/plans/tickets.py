@@ -30,6 +30,7 @@ from tableflow.operators.ordered import (
 from tableflow.operators.reshape import align_changes
 from tableflow.sources.sinks import write_table
 from tableflow.sources.tables import read_table, run_dir
+from tableflow.sources.targets import Target, load
 
 log = logging.getLogger(__name__)
 
@@ -174,12 +175,10 @@ def _timeline_for(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline_rows(raw.select("objectid", "restime", "fieldname", "fieldvalue"))
 
 
-def ticket_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_timeline(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Job: stage the change log, build the timeline and replace the timeline table with it."""
-    out_dir = run_dir(spark, "ticket_timeline")
-    stage = stage_change_log(spark, data_dir, out_dir)
-    rows = timeline_rows(stage.staged)
-    return write_table(timeline_view(rows, rounded=True), f"{out_dir}/ticket_timeline")
+    stage = stage_change_log(spark, data_dir, run_dir(spark, "ticket_timeline"))
+    return load(timeline_view(timeline_rows(stage.staged), rounded=True), "ticket_timeline", target)
 
 
 def ticket_timeline_open(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,6 +386,38 @@ def ticket_first_assignment_hours(spark: SparkSession, data_dir: str) -> DataFra
                       ((F.col("ta") - F.col("t0")) / F.lit(3600.0)).alias("hours_to_assignment"))
 
 
+def resolution_curve(changes: DataFrame) -> DataFrame:
+    """Share of tickets still unresolved after each number of whole hours (a Kaplan-Meier estimate).
+
+    A ticket counts from its first status or group change to its first status in ``DONE_STATUSES``, later reopening aside. Tickets
+    without one are still open: they count among those at risk up to the latest change of any ticket, and no
+    longer, so that they neither lower nor raise the share. ``changes`` holds rows with both keys. A carried status
+    begins at the row that sets it, so one aggregate per ticket finds both ends. What is left is one row per
+    duration, at most the hours that the log spans.
+    """
+    status = matches_ci("fieldname", [STATUS_FIELD])
+    rows = changes.where(matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD]))
+    tickets = rows.groupBy("objectid").agg(
+        F.min("restime").alias("start"), F.max("restime").alias("last"),
+        F.min(F.when(status & F.col("fieldvalue").isin(*DONE_STATUSES), F.col("restime"))).alias("done"))
+    until = tickets.agg(F.max("last").alias("until"))  # a single row
+    end = F.coalesce("done", "until")
+    by_hours = (tickets.join(F.broadcast(until)).groupBy(F.floor((end - F.col("start")) / 3600).alias("hours"))
+                .agg(F.count(F.lit(1)).alias("tickets"), F.count("done").alias("resolved")))
+    longer = Window.orderBy(F.desc("hours"))
+    shorter = Window.orderBy("hours").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staying = 1 - F.col("resolved") / F.col("at_risk")
+    # A running product as the sum of logarithms; nobody is left once a factor is 0.
+    share = F.when(F.min(staying).over(shorter) == 0, 0.0).otherwise(F.exp(F.sum(F.log(staying)).over(shorter)))
+    return (by_hours.withColumn("at_risk", F.sum("tickets").over(longer)).where("resolved > 0")
+            .select("hours", "at_risk", "resolved", share.alias("open_share")))
+
+
+def ticket_resolution_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long tickets stay unresolved, tickets that are still open included without bias."""
+    return resolution_curve(read_table(spark, data_dir, "ticket_changes").where("objectid IS NOT NULL AND restime IS NOT NULL"))
+
+
 # ------------------------------------------------------------------------------ log reports
 
 def change_log_ordinal(spark: SparkSession, data_dir: str,

@@ -186,3 +186,18 @@ SELECT ticket, make_timestamp(min(t) * 1000000)::TIMESTAMPTZ AS first_change,
        make_timestamp(min(t) FILTER (WHERE assigned = 1) * 1000000)::TIMESTAMPTZ AS first_assignment,
        (min(t) FILTER (WHERE assigned = 1) - min(t)) / 3600.0 AS hours_to_assignment
 FROM timeline GROUP BY ticket"""
+
+TICKET_RESOLUTION_CURVE_SQL = "WITH " + TIMELINE_CTE + """,
+spans AS (
+  SELECT min(t) AS start, min(t) FILTER (WHERE status IN ('Resolved', 'Closed')) AS done FROM timeline GROUP BY ticket
+),
+d AS (
+  SELECT (coalesce(done, (SELECT max(t) FROM timeline)) - start) // 3600 AS hours, done IS NOT NULL AS resolved FROM spans
+),
+c AS (
+  SELECT hours, (SELECT count(*) FROM d x WHERE x.hours >= d.hours) AS at_risk, count(*) FILTER (WHERE resolved) AS resolved
+  FROM d GROUP BY hours HAVING count(*) FILTER (WHERE resolved) > 0
+)
+SELECT hours, at_risk, resolved,
+       (SELECT product(1 - x.resolved / x.at_risk) FROM c x WHERE x.hours <= c.hours) AS open_share
+FROM c"""

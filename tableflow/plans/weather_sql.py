@@ -81,3 +81,21 @@ SELECT city, (fetched_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS runs,
        count(*) FILTER (WHERE alpha_temp IS NULL AND beta_temp IS NOT NULL) AS beta_only,
        count(*) FILTER (WHERE alpha_temp IS NULL AND beta_temp IS NULL) AS neither
 FROM digest GROUP BY ALL"""
+
+WEATHER_HOURLY_SERIES_SQL = "WITH " + READINGS_CTE + """,
+measured AS (
+  SELECT city, time_bucket(INTERVAL 1 HOUR, fetched_at) AS hour, avg(temperature) AS mean
+  FROM readings WHERE temperature IS NOT NULL GROUP BY ALL
+),
+grid AS (
+  SELECT city, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM measured GROUP BY city
+),
+ends AS (
+  SELECT g.city, g.hour, m.mean, a.hour AS h0, a.mean AS m0, b.hour AS h1, b.mean AS m1
+  FROM grid g LEFT JOIN measured m USING (city, hour)
+  ASOF JOIN measured a ON a.city = g.city AND g.hour >= a.hour
+  ASOF JOIN measured b ON b.city = g.city AND g.hour <= b.hour
+)
+SELECT city, hour, coalesce(mean, m0 + (m1 - m0) * date_diff('hour', h0, hour) / date_diff('hour', h0, h1)) AS temperature,
+       mean IS NOT NULL AS measured
+FROM ends"""

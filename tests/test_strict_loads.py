@@ -47,6 +47,7 @@ def test_numbers_are_cut_and_never_rounded_up(spark):
 
 
 def test_json_bodies_with_text_after_them_are_invalid(spark):
-    bodies = ['{"main":{"temp":280.15}}', '{"main":{"temp":280.15}} trailing', '{"main":{"temp":280.15', None]
+    bodies = ['{"main":{"temp":280.15}}', '{"main":{"temp":280.15}} trailing', '{"main":{"temp":280.15', None,
+              '{"main":{"temp":280.15}}]', '{"main":{"temp":280.15}}] x', '{"main":{"temp":280.15}},1']
     df = spark.createDataFrame([(b,) for b in bodies], "payload string").withColumn("service", F.lit("meteo_beta"))
-    assert [r[0] for r in df.select(weather.celsius("payload", "service")).collect()] == [7.0, None, None, None]
+    assert [r[0] for r in df.select(weather.celsius("payload", "service")).collect()] == [7.0, *[None] * 6]

@@ -4,16 +4,17 @@ A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one t
 no ``partitionBy`` sends the whole table to one task. Both break when one key holds a large share of
 the rows. :func:`ordered_scan` runs the same computations as a *segmented scan*:
 
-1. every row gets a range bucket that is a monotone function of the leading order column, with cut
-   points taken from approximate quantiles so that no (key, bucket) segment exceeds a row budget;
-2. the window runs inside each (key, bucket) segment;
-3. each segment is summarised by one row (row count, sums, last non-null values, first and last rows);
+1. keys with more rows than a row budget are cut into segments: ranges of the leading order column, with cut points
+   from approximate quantiles of those keys' rows; every other key stays in one piece;
+2. the window runs inside each piece;
+3. each segment of a cut key is summarised by one row (row count, sums, last non-null values, first and last rows);
 4. a window over the small summary gives every segment its carry-in from earlier segments;
-5. the carry-in is joined back on (key, bucket) and combined with the local result.
+5. the carry-in is joined back on (key, segment) and combined with the local result.
 
-The summary has one row per segment, so it is orders of magnitude smaller than the input, and the
-join back only shuffles that small side: the large side keeps the partitioning of step 2.
-When the table is small enough to fit one segment per key, the scan is a single plain window.
+The summary has rows for cut keys only, and these have many rows per segment, so it is orders of magnitude
+smaller than the input however many keys there are. The join back only shuffles that small side: the large side keeps the
+partitioning of step 2. When no key exceeds the budget, the scan is a single plain window.
+A scan without a key treats the whole table as one key.
 
 Supported computations, all in one pass and all sharing one sort:
 
@@ -30,6 +31,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +52,6 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-
 def rows_per_segment_for(spark, given: int | None = None) -> int:
     """The segment size: ``given``, else the session setting ``spark.tableflow.rowsPerSegment``,
     else :data:`DEFAULT_ROWS_PER_SEGMENT`."""
@@ -94,6 +96,37 @@ def range_cut_points(stats: DataFrame, column: str, rows_per_segment: int | None
     return segment_plan(stats, column, rows_per_segment, relative_error)[1]
 
 
+def large_keys(rows: DataFrame, keys: Sequence[str], column: str,
+               rows_per_segment: int | None = None) -> tuple[int, DataFrame | None, list[float]]:
+    """Row count of ``rows``, its keys with more rows than a segment holds (None without any), and points that cut those keys'
+    ``column`` into ranges.
+
+    Small tables cost one count. At most one key per ``rows_per_segment`` rows reaches the driver.
+    """
+    budget = rows_per_segment_for(rows.sparkSession, rows_per_segment)
+    n = rows.count()
+    if n <= budget:
+        return n, None, []
+    found = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > budget).select(*keys)
+    large = rows.sparkSession.createDataFrame(found.collect(), found.schema)
+    cuts = range_cut_points(_marked(rows, keys, large).where("_large"), column, budget)
+    return n, (large if cuts else None), cuts
+
+
+def _marked(df: DataFrame, keys: Sequence[str], large: DataFrame) -> DataFrame:
+    """``df`` with ``_large``: whether the row's key is one of ``large``, a few keys compared null-safely."""
+    few = F.broadcast(large.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.lit(True).alias("_large")))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    return df.join(few, same, "left").select(*df.columns, F.coalesce("_large", F.lit(False)).alias("_large"))
+
+
+def segment_large_keys(df: DataFrame, keys: Sequence[str], large: DataFrame, column: str, cuts: Sequence[float],
+                       out: str) -> DataFrame:
+    """Add ``out``: 0 for keys in one piece, and from 1 on the range of ``column`` for the ``large`` ones."""
+    ranged = bucket_by_cut_points(_marked(df, keys, large), column, cuts, out)
+    return ranged.withColumn(out, F.when(F.col("_large"), F.col(out) + 1).otherwise(F.lit(0))).drop("_large")
+
+
 def bucket_by_cut_points(df: DataFrame, column: str, cut_points: Sequence[float], out: str) -> DataFrame:
     """Add ``out``, the index of the range of ``column`` among sorted ``cut_points`` (binary search
     in the JVM). Equal values always share a range; nulls go to range 0."""
@@ -130,6 +163,7 @@ def ordered_scan(
     rows_per_segment: int | None = None,
     cut_points: Sequence[float] | None = None,
     segments: Column | None = None,
+    large_keys_only: bool = False,
     non_null_keys: bool = False,
 ) -> DataFrame:
     """Add ordered-scan columns to ``df`` (see the module docstring); output maps name -> input column.
@@ -137,10 +171,11 @@ def ordered_scan(
     ``order_by`` must be a total order within ``partition_by`` for ordinals, leads and lags to be
     deterministic. ``segment_by`` names a numeric column, non-decreasing in that order, used to cut
     segments (by default the first ``order_by`` column when it is a name); ``stats`` is an optional
-    cheaper DataFrame holding that column for computing the cut points, and ``cut_points`` skips that
-    computation altogether (``[]`` forces one segment per key). ``segments`` instead gives the
+    cheaper DataFrame holding that column and the keys for finding large keys and cut points. ``cut_points`` skips that
+    computation and cuts every key (``[]`` forces one piece per key). ``segments`` instead gives the
     segment of each row directly: any orderable expression (a struct for a lexicographic key) that
-    never decreases along the order, such as (file, block of rows) for a whole-folder scan.
+    never decreases along the order, such as (file, block of rows) for a whole-folder scan. With ``large_keys_only`` it comes from
+    :func:`segment_large_keys`.
     ``non_null_keys`` declares that ``partition_by`` holds no nulls (the caller filtered them or the
     data promises it); otherwise nullable keys are carried as (is-null flag, null-filled value)
     pairs so that rows with a null key keep their carry-in.
@@ -148,7 +183,7 @@ def ordered_scan(
     fills, fills_before, sums = dict(fills or {}), dict(fills_before or {}), dict(sums or {})
     nexts, prevs, firsts = dict(nexts or {}), dict(prevs or {}), dict(firsts or {})
     order = _order_cols(order_by)
-    part = list(partition_by)
+    part, columns = list(partition_by), df.columns
 
     if segments is not None:
         cut_points = None
@@ -158,7 +193,13 @@ def ordered_scan(
             cut_points = []
         else:
             src = stats if stats is not None else df
-            cut_points = range_cut_points(src.select(seg_col), seg_col, rows_per_segment)
+            if part:
+                _, large, cut_points = large_keys(src.select(*{*part, seg_col}), part, seg_col, rows_per_segment)
+                if large is not None:
+                    df = segment_large_keys(df, part, large, seg_col, cut_points, "_seg")
+                    segments, large_keys_only = F.col("_seg"), True
+            else:
+                cut_points = range_cut_points(src.select(seg_col), seg_col, rows_per_segment)
     if segments is None and not cut_points:
         return _plain_scan(df, order, part, fills, fills_before, sums, ordinal, nexts, prevs,
                            firsts, is_first, is_last)
@@ -180,6 +221,9 @@ def ordered_scan(
     local_cols += [F.sum(c).over(w_run).alias(f"_ls_{o}") for o, c in sums.items()]
     local_cols += [F.lead(c).over(w).alias(f"_ln_{o}") for o, c in nexts.items()]
     local_cols += [F.lag(c).over(w).alias(f"_lp_{o}") for o, c in prevs.items()]
+    if large_keys_only:  # keys in one piece find these here; cut keys get them from the summary
+        local_cols += [F.first(c).over(w_run).alias(f"_l1_{o}") for o, c in firsts.items()]
+        local_cols.append(F.lead(F.lit(1)).over(w).isNull().alias("_llast"))
     local = d.select("*", *local_cols)
 
     # One summary row per segment; ``ord`` orders rows inside a segment as the window does.
@@ -191,6 +235,9 @@ def ordered_scan(
     seg_aggs += [F.min_by(F.col(c), ord_key).alias(f"_sf_{o}") for o, c in {**nexts, **firsts}.items()]
     seg_aggs += [F.max_by(F.col(c), ord_key).alias(f"_se_{o}") for o, c in prevs.items()]
     summary = d.groupBy(*spart).agg(*seg_aggs)
+    if large_keys_only:
+        # Filtered on an aggregate, which cannot move below the shuffle, so that both branches read the same one.
+        summary = d.groupBy(*spart).agg(*seg_aggs, F.max("_seg").alias("_piece")).where("_piece > 0")
 
     ws = Window.partitionBy(*part).orderBy("_seg") if part else Window.orderBy("_seg")
     ws_before = ws.rowsBetween(_UNB, -1)
@@ -210,10 +257,11 @@ def ordered_scan(
 
     # Every join key is non-null (see _join_keys), so this equi-join keeps the large side's
     # partitioning by (key, segment) and only the small carry side moves.
-    j = local.join(carry, on=spart, how="inner")
+    j = local.join(carry, on=spart, how="left" if large_keys_only else "inner")
+    whole = F.col("_cnt").isNull()  # the key is in one piece and has no carry-in
     out: dict[str, Column] = {}
     if ordinal:
-        out[ordinal] = (F.col("_lrn") + F.col("_cc")).cast("long")
+        out[ordinal] = (F.col("_lrn") + F.coalesce("_cc", F.lit(0))).cast("long")
     for o in fills:
         out[o] = F.coalesce(F.col(f"_lf_{o}"), F.col(f"_cf_{o}"))
     for o in fills_before:
@@ -227,12 +275,13 @@ def ordered_scan(
     for o in prevs:
         out[o] = F.when(F.col("_lrn") == 1, F.col(f"_cp_{o}")).otherwise(F.col(f"_lp_{o}"))
     for o in firsts:
-        out[o] = F.col(f"_c1_{o}")
+        out[o] = F.when(whole, F.col(f"_l1_{o}")).otherwise(F.col(f"_c1_{o}")) if large_keys_only else F.col(f"_c1_{o}")
     if is_first:
-        out[is_first] = F.col("_cfirst") & (F.col("_lrn") == 1)
+        out[is_first] = F.coalesce("_cfirst", F.lit(True)) & (F.col("_lrn") == 1)
     if is_last:
-        out[is_last] = F.col("_clast") & (F.col("_lrn") == F.col("_cnt"))
-    keep = [c for c in df.columns]
+        last = F.col("_clast") & (F.col("_lrn") == F.col("_cnt"))
+        out[is_last] = F.when(whole, F.col("_llast")).otherwise(last) if large_keys_only else last
+    keep = columns
     return j.select(*keep, *[e.alias(n) for n, e in out.items()])
 
 

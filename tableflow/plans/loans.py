@@ -4,8 +4,8 @@ Schedules come from workbook sheets, one sheet per repayment scenario (``General
 Rows that repeat exactly are copies and are kept once before any other step. Money stays decimal end
 to end, so totals are exact.
 
-Scale notes. Running totals per series use :func:`tableflow.operators.ordered.ordered_scan`, which
-segments long series; the book-wide running total is the same scan without a key. Expanding terms
+Scale notes. Running totals per series are plain windows, as a series is bounded by its months; the
+book-wide running total is a segmented scan (:func:`tableflow.operators.ordered.ordered_scan`). Expanding terms
 needs no window at all: payment parts are constant per period, so the total after ``n`` periods is
 ``n`` times the part, plus, across scenarios, a per-loan offset computed on the small terms table.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow.operators.clean import first_failure
-from tableflow.operators.ordered import first_n, ordered_scan
+from tableflow.operators.ordered import bucket_by_cut_points, first_n, ordered_scan, range_cut_points, rows_per_segment_for
 from tableflow.operators.reshape import expand_periods, to_series
 from tableflow.sources.sinks import cast_to_schema, load_keyed, write_table
 from tableflow.sources.tables import read_table, run_dir
@@ -44,23 +44,16 @@ def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_schedule").dropDuplicates(SCHEDULE_KEY)
 
 
-def _number_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment numbers straight from the scan (one pruned column) for sizing scan segments."""
-    return read_table(spark, data_dir, "loan_schedule").select("number")
-
-
-def cumulative_totals(rows: DataFrame, series: list[str], keep_nulls: bool = False,
-                      stats: DataFrame | None = None) -> DataFrame:
+def cumulative_totals(rows: DataFrame, series: list[str], keep_nulls: bool = False) -> DataFrame:
     """Add ``interest_total`` and ``principal_total``: running sums within ``series`` by number.
 
     Null amounts are skipped (a total is null only while every amount so far is null); with
-    ``keep_nulls`` a row whose own amount is null shows a null total instead. ``stats`` is a cheap
-    frame holding ``number`` (e.g. a pruned scan of the raw table) for sizing the scan segments.
-    Series keys are never null in schedules.
+    ``keep_nulls`` a row whose own amount is null shows a null total instead. A series has at most 1,200
+    months, so it is never cut.
     """
     out = ordered_scan(rows, ["number"], series,
                        sums={"interest_total": "interest_payment", "principal_total": "principal_payment"},
-                       segment_by="number", stats=stats, non_null_keys=True)
+                       cut_points=[])
     if keep_nulls:
         out = out.withColumns({
             "interest_total": F.when(F.col("interest_payment").isNotNull(), F.col("interest_total")),
@@ -74,8 +67,7 @@ def base_cumulative(spark: SparkSession, data_dir: str, limit: int | None = 1000
     rows = schedule_rows(spark, data_dir).where(F.col("sheet") == BASE_SHEET)
     if limit is not None:
         rows = first_n(rows, limit, ["number"], ["loan_id"])
-    out = cumulative_totals(rows.select(*SCHEDULE_COLUMNS), ["loan_id"], keep_nulls,
-                            stats=_number_stats(spark, data_dir))
+    out = cumulative_totals(rows.select(*SCHEDULE_COLUMNS), ["loan_id"], keep_nulls)
     return out.select(*SCHEDULE_COLUMNS, "interest_total", "principal_total")
 
 
@@ -96,7 +88,7 @@ def loan_scenarios(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     """First ``n`` payments of every scenario of every loan with per-scenario cumulative totals."""
     rows = first_n(schedule_rows(spark, data_dir), n, ["number"], ["loan_id", "sheet"])
     rows = rows.select(*SCHEDULE_COLUMNS, F.col("sheet").alias("scenario"))
-    out = cumulative_totals(rows, ["loan_id", "scenario"], stats=_number_stats(spark, data_dir))
+    out = cumulative_totals(rows, ["loan_id", "scenario"])
     return out.select(*SCHEDULE_COLUMNS, "scenario", "interest_total", "principal_total")
 
 
@@ -152,17 +144,22 @@ def portfolio_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book-wide running totals of principal and interest in (month, loan, number) order.
 
     A keyless segmented scan: rows are cut into month ranges, summed within each range in parallel,
-    and offset by the totals of earlier ranges; no task ever holds the whole book.
+    and offset by the totals of earlier ranges; no task ever holds the whole book. When single months outgrow
+    a segment, each is cut into ranges of loans as well.
     """
     rows = (schedule_rows(spark, data_dir)
             .where((F.col("sheet") == BASE_SHEET) & F.col("month").isNotNull())
             .select("loan_id", "number", "month", "principal_payment", "interest_payment",
                     F.unix_date("month").alias("_day")))
     stats = read_table(spark, data_dir, "loan_schedule").where(F.col("month").isNotNull()).select(
-        F.unix_date("month").alias("_day"))
+        F.unix_date("month").alias("_day"), "loan_id")
+    largest = stats.groupBy("_day").count().agg(F.max("count")).first()[0] or 0
+    budget, how = rows_per_segment_for(spark), {"segment_by": "_day", "stats": stats}
+    if largest > budget:
+        loans = range_cut_points(stats, "loan_id", max(1, stats.count() * budget // largest))
+        rows, how = bucket_by_cut_points(rows, "loan_id", loans, "_loans"), {"segments": F.struct("_day", "_loans")}
     out = ordered_scan(rows, ["_day", "loan_id", "number"],
-                       sums={"principal_to_date": "principal_payment", "interest_to_date": "interest_payment"},
-                       segment_by="_day", stats=stats)
+                       sums={"principal_to_date": "principal_payment", "interest_to_date": "interest_payment"}, **how)
     return out.select("loan_id", "number", "month",
                       F.col("principal_to_date").cast(TOTAL).alias("principal_to_date"),
                       F.col("interest_to_date").cast(TOTAL).alias("interest_to_date"))
@@ -173,8 +170,7 @@ def loan_schedule_consistency(spark: SparkSession, data_dir: str, tolerance: flo
     follow from the previous payment's balance."""
     rows = schedule_rows(spark, data_dir).withColumnRenamed("sheet", "scenario")
     scan = ordered_scan(rows, ["number"], ["loan_id", "scenario"],
-                        prevs={"_prev_number": "number", "_prev_balance": "balance"}, segment_by="number",
-                        stats=_number_stats(spark, data_dir), non_null_keys=True)
+                        prevs={"_prev_number": "number", "_prev_balance": "balance"}, cut_points=[])
     tol = F.lit(tolerance).cast("decimal(18,2)")
     split_sum = (F.col("principal_payment") + F.col("interest_payment")).cast(TOTAL)
     split_bad = (F.col("payment_amount").isNotNull() & F.col("principal_payment").isNotNull()

@@ -23,7 +23,9 @@ from tableflow.functions.text import matches_ci
 from tableflow.functions.times import epoch_to_timestamp, epoch_to_utc_date, epoch_to_utc_text
 from tableflow.operators.ordered import (
     bucket_by_cut_points,
+    large_keys,
     ordered_scan,
+    segment_large_keys,
     segment_plan,
     shuffle_partitions,
 )
@@ -106,8 +108,7 @@ def timeline_instants(changes: DataFrame, status_field: str = STATUS_FIELD,
                        F.col("has_g").alias("has_group"), "s", "g")
 
 
-def timeline_rows(changes: DataFrame, *, stats: DataFrame | None = None,
-                  rows_per_segment: int | None = None,
+def timeline_rows(changes: DataFrame, *, rows_per_segment: int | None = None,
                   cut_points: list[float] | None = None) -> DataFrame:
     """The timeline with everything reports need, in one segmented scan.
 
@@ -123,21 +124,19 @@ def timeline_rows(changes: DataFrame, *, stats: DataFrame | None = None,
     """
     rows = changes.where(matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD]))
     spark = changes.sparkSession
+    n_rows, large = 0, None
     if cut_points is None:
-        src = stats if stats is not None else rows.select(F.col("restime").alias("t"))
-        n_rows, cut_points = segment_plan(src, "t", rows_per_segment)
-    else:
-        n_rows = 0
+        n_rows, large, cut_points = large_keys(rows.select("objectid", "restime"), ["objectid"], "restime", rows_per_segment)
     fills = {"status": "s", "_gfill": "g"}
     fills_before = {"prev_status": "s", "_gprev": "g"}
     common = dict(fills=fills, fills_before=fills_before, nexts={"next_t": "t"},
                   firsts={"_first_has_group": "has_group"}, is_first="is_first", is_last="is_last")
     if cut_points:
-        seg = bucket_by_cut_points(rows, "restime", cut_points, "_seg").repartition(
-            shuffle_partitions(spark, n_rows), "objectid", "_seg")
-        inst = timeline_instants(seg, by=("_seg",))
+        seg = (bucket_by_cut_points(rows, "restime", cut_points, "_seg") if large is None else
+               segment_large_keys(rows, ["objectid"], large, "restime", cut_points, "_seg"))
+        inst = timeline_instants(seg.repartition(shuffle_partitions(spark, n_rows), "objectid", "_seg"), by=("_seg",))
         scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], segments=F.col("_seg"),
-                            non_null_keys=True, **common)
+                            large_keys_only=large is not None, non_null_keys=True, **common)
     else:
         inst = timeline_instants(rows.repartition(shuffle_partitions(spark, n_rows), "objectid"))
         scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], cut_points=[], **common)

@@ -29,6 +29,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _COLUMNS = ["_file", "_sheet", "_row", "_header", "cells"]
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _RANGE = re.compile(r"^(?:'?(?P<sheet>[^'!]+)'?!)?(?P<c0>[A-Z]+)(?P<r0>[0-9]+):(?P<c1>[A-Z]+)(?P<r1>[0-9]+)$")
 # Day zero of workbook date serial numbers (the 1900 date system).
@@ -54,7 +55,14 @@ def parse_range(address: str) -> tuple[str | None, int, int, int, int]:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    """Text of a string cell; characters that XML cannot hold are stored as ``_x`` and four hex digits."""
+    text = "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
+def header_names(cells: Sequence[str | None]) -> list[str]:
+    """Column names of a header row; unnamed and repeated ones are called by position (``c0``, ``c1``, ...)."""
+    return [name if name and name not in cells[:i] else f"c{i}" for i, name in enumerate(cells)]
 
 
 def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
@@ -111,7 +119,8 @@ def iter_sheet_rows(zf: zipfile.ZipFile, part: str, shared: Sequence[str],
             el.clear()
 
 
-def _decode(sheet: str | None, ranges: Mapping[str, str] | None):
+def _decode(sheet: str | None, ranges: Mapping[str, str] | None, names: Sequence[str] | None = None):
+    """A task's reader. With ``names``, body rows hold the cells under these names in their own sheet's header."""
     plan = ([(label, *parse_range(addr)) for label, addr in ranges.items()] if ranges
             else [(sheet, sheet, None, None, None, None)])
 
@@ -126,9 +135,14 @@ def _decode(sheet: str | None, ranges: Mapping[str, str] | None):
                         if name not in parts:
                             continue
                         bounds = None if c0 is None else (c0, r0, c1, r1)
-                        rows, first = [], True
+                        rows, first, places = [], True, [None] * len(names or ())
                         for rnum, cells in iter_sheet_rows(zf, parts[name], shared, bounds):
                             is_header = first if r0 is None else rnum == r0
+                            if names and is_header:
+                                found = header_names(cells)
+                                places = [found.index(n) if n in found else None for n in names]
+                            elif names:
+                                cells = [cells[i] if i is not None and i < len(cells) else None for i in places]
                             rows.append((path, label or name, rnum, is_header, cells))
                             first = False
                             if len(rows) >= 10_000:
@@ -141,17 +155,24 @@ def _decode(sheet: str | None, ranges: Mapping[str, str] | None):
 
 
 def read_workbook_cells(spark: SparkSession, path: str, sheet: str | None = None,
-                        ranges: Mapping[str, str] | None = None) -> DataFrame:
+                        ranges: Mapping[str, str] | None = None, names: Sequence[str] | None = None) -> DataFrame:
     """Raw cells of one sheet (or of labelled ranges such as ``{"120": "'120'!A1:F135"}``) of
     every workbook under ``path``: ``(_file, _sheet, _row, _header, cells)``, where ``_header``
-    marks the first row of each sheet or range."""
+    marks the first row of each sheet or range. With ``names``, the rows below it hold the cells of these columns."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_decode(sheet, ranges), CELLS_SCHEMA)
+    return files.mapInPandas(_decode(sheet, ranges, names), CELLS_SCHEMA)
+
+
+def timestamp_text(cell: Column, timestamp_format: str | None) -> Column:
+    """Text to a timestamp: in the given pattern, taken as UTC, or in ISO form without one. Null when it does not fit."""
+    if timestamp_format is None:
+        return F.try_to_timestamp(cell)
+    return F.try_to_timestamp(F.concat(cell, F.lit(" UTC")), F.lit(f"{timestamp_format} VV"))
 
 
-def _typed(cell: Column, dtype) -> Column:
-    """Cell text to a declared type; date cells are serial day numbers or ISO text."""
+def _typed(cell: Column, dtype, timestamp_format: str | None) -> Column:
+    """Cell text to a declared type; date cells are serial day numbers or text."""
     if isinstance(dtype, DateType):
         serial = cell.try_cast("double")
         in_range = (serial >= 0) & (serial < MAX_SERIAL)
@@ -161,36 +182,37 @@ def _typed(cell: Column, dtype) -> Column:
         serial = cell.try_cast("decimal(20,10)")
         in_range = (serial >= 0) & (serial < MAX_SERIAL)
         from_serial = F.when(in_range, F.timestamp_seconds(F.round((serial - F.lit(25569)) * F.lit(86400), 3)))
-        return F.coalesce(from_serial, F.try_to_timestamp(cell))
+        return F.coalesce(from_serial, timestamp_text(cell, timestamp_format))
     return cell.try_cast(dtype)
 
 
 def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None, *,
                    ranges: Mapping[str, str] | None = None, schema: StructType | str | None = None,
-                   header: bool = True, empty_as_null: bool = False) -> DataFrame:
+                   header: bool = True, empty_as_null: bool = False, timestamp_format: str | None = None) -> DataFrame:
     """Read a named sheet (or labelled cell ranges) from every workbook in a folder.
 
-    With ``header`` the first row of each sheet or range names the columns and is not returned;
-    ``schema`` (names and types, in column order) types the cells, otherwise they stay text.
+    With ``header`` the first row of each sheet or range names its columns and is not returned. Columns are
+    matched by these names, so sheets may order them differently; a column that a sheet lacks is null there. Without
+    ``schema`` all columns of all headers are returned as text; without ``header`` a schema goes by position.
+    ``timestamp_format`` is the pattern of timestamps written as text, taken as UTC.
     Empty text stays ``''`` unless ``empty_as_null``; an absent cell is always null.
     """
     cells = read_workbook_cells(spark, path, sheet, ranges)
     if schema is not None:
         struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         fields = [(f.name, f.dataType) for f in struct.fields]
+    elif header:
+        # Distinct header rows reach the driver, not one per file.
+        heads = cells.where("_header").groupBy("cells").agg(F.min(F.struct("_file", "_sheet")).alias("at")).orderBy("at")
+        fields = [(n, None) for n in dict.fromkeys(n for r in heads.collect() for n in header_names(r["cells"]))]
     else:
-        # Column names come from one header row: a single bounded row reaches the driver.
-        head = cells.where(F.col("_header")).select("cells").limit(1).collect() if header else []
-        if head:
-            fields = [(n or f"c{i}", None) for i, n in enumerate(head[0]["cells"])]
-        else:
-            width = cells.agg(F.max(F.size("cells"))).first()[0] or 0
-            fields = [(f"c{i}", None) for i in range(width)]
-    body = cells.where(~F.col("_header")) if header else cells
+        width = cells.agg(F.max(F.size("cells"))).first()[0] or 0
+        fields = [(f"c{i}", None) for i in range(width)]
+    body = read_workbook_cells(spark, path, sheet, ranges, [n for n, _ in fields]).where("NOT _header") if header else cells
     cols = []
     for i, (name, dtype) in enumerate(fields):
         cell = F.get(F.col("cells"), i)
         if empty_as_null:
             cell = F.when(cell != "", cell)
-        cols.append((cell if dtype is None else _typed(cell, dtype)).alias(name))
+        cols.append((cell if dtype is None else _typed(cell, dtype, timestamp_format)).alias(name))
     return body.select(F.col("_file"), F.col("_sheet"), F.col("_row"), *cols)

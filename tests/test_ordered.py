@@ -107,3 +107,28 @@ def test_null_keys_keep_their_rows_when_segmented(spark):
                            segment_by="t").collect()
         assert sorted((r.k or 0, r.t, r.f, r.n) for r in got) == \
             [(0, 1, "a", 1), (0, 5, "a", 2), (0, 9, "a", 3), (1, 2, "b", 1), (1, 8, "b", 2)]
+
+
+def test_only_keys_above_the_budget_are_cut(spark):
+    """Any number of ordinary keys adds nothing to the summary of segments, and the scan still equals brute force."""
+    from tableflow.operators.ordered import large_keys, segment_large_keys
+
+    rows = _rows(5) + [(None, t, 10_000 + t, "n" if t % 7 == 0 else None, 1) for t in range(60)]
+    rows += [(100 + i, i % 50, 20_000 + i, "x", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, t int, id int, v string, x int")
+    n, large, cuts = large_keys(df, ["k"], "t", rows_per_segment=50)
+    counts = {k: sum(r[0] == k for r in rows) for k in {r[0] for r in rows}}
+    hot = {k for k, c in counts.items() if c > 50}
+    assert n == len(rows) and {r.k for r in large.collect()} == hot and None in hot
+    pieces = {(r.k, r.s) for r in segment_large_keys(df, ["k"], large, "t", cuts, "s").collect()}
+    assert {k for k, s in pieces if s > 0} == hot and {k for k, s in pieces if s == 0} == set(counts) - hot
+    assert sum(s > 0 for _, s in pieces) <= len(hot) * (sum(counts[k] for k in hot) // 50 + 1)
+    want = _brute(rows)
+    got = ordered_scan(df, ["t", "id"], ["k"], fills={"fill": "v"}, fills_before={"fill_before": "v"}, sums={"total": "x"},
+                       ordinal="ordinal", nexts={"nxt": "id"}, prevs={"prv": "v"}, firsts={"first": "x"},
+                       is_first="is_first", is_last="is_last", rows_per_segment=50)
+    assert got.columns[:5] == df.columns and "_seg" not in got.columns
+    got = got.collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert {k: r[k] for k in want[r.id]} == want[r.id], r

@@ -146,3 +146,24 @@ def test_cell_addresses():
     assert [column_index(c) for c in ("A", "Z", "AA", "AZ", "BA")] == [0, 25, 26, 51, 52]
     assert parse_range("'120'!A1:F135") == ("120", 0, 1, 5, 135)
     assert parse_range("B2:C3") == (None, 1, 2, 2, 3)
+
+
+def test_extracts_are_matched_by_each_files_own_header(spark, tmp_path):
+    from tableflow.sources.extracts import read_extracts
+
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "a.csv").write_text('﻿code,name,at\n7,"two\nlines, ""quoted""",02-29-2024 10:00:00\n,"",soon\n')
+    (tmp_path / "deep" / "b.csv").write_text("extra,name,code\nx, Ann ,8\n", newline="\r\n")
+    (tmp_path / "empty.csv").write_text("")
+    _workbook(str(tmp_path / "books"))  # its first sheet has a header row with other names only
+    got = read_extracts(spark, str(tmp_path), "code INT, name STRING, at TIMESTAMP", "MM-dd-yyyy HH:mm:ss")
+    rows = sorted((r.code or 0, r.name, r.at and r.at.isoformat(), r.source_file.rsplit("/", 1)[1]) for r in got.collect())
+    assert rows == [(0, "", None, "a.csv"), (7, 'two\nlines, "quoted"', "2024-02-29T10:00:00", "a.csv"), (8, " Ann ", None, "b.csv")]
+
+
+def test_cleansing_takes_a_csv_extract(spark, small_dir, tmp_path):
+    from tableflow.plans.borrowers import clean_borrowers
+
+    raw = read_table(spark, small_dir, "borrowers")
+    write_csv(raw, str(tmp_path / "csv"))
+    assert _same(clean_borrowers(read_csv(spark, str(tmp_path / "csv"), columns=RAW_COLUMNS)), clean_borrowers(raw))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tableflow.functions.numbers import integer_text_to_int
 from tableflow.functions.times import load_time
 from tableflow.operators.clean import first_failure
+from tableflow.operators.ordered import ordered_scan
 from tableflow.sources.sinks import cast_to_schema, write_table
 from tableflow.sources.tables import read_table, run_dir
 from tableflow.sources.targets import Target, load
@@ -100,3 +101,32 @@ def catalog_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("items"), F.count("rate").alias("rated"),
         F.avg("rate").alias("mean_rate"))
+
+
+HISTORY_VALUES = ["category_id", "rate", "title", "author"]
+
+
+def versions(states: DataFrame) -> DataFrame:
+    """Versions of each id from its states (one per id and ``landed_at``): runs of equal values and their time span."""
+    seconds = states.withColumns({"_at": F.unix_micros("landed_at"), "_values": F.struct(*HISTORY_VALUES)})
+    scanned = ordered_scan(seconds, ["_at"], ["id"], prevs={"_before": "_values"}, is_first="_first", non_null_keys=True)
+    begins = scanned.where(F.col("_first") | ~F.col("_before").eqNullSafe(F.col("_values"))).drop("_first", "_before", "_values")
+    numbered = ordered_scan(begins, ["_at"], ["id"], ordinal="version", nexts={"valid_to": "landed_at"}, non_null_keys=True)
+    return numbered.select("id", F.col("version").cast("int").alias("version"), *HISTORY_VALUES,
+                           F.col("landed_at").alias("valid_from"), "valid_to")
+
+
+def catalog_history(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Job: every version of each catalogue item with the time span in which it was valid.
+
+    With ``target``, all landed states are kept there and new ones merged in, so that a row that arrives late takes its
+    place in the past, whatever the order of loads.
+    """
+    job, kept = "catalog_history", "catalog_states"
+    landed = accepted_incoming(_incoming(spark, data_dir))
+    if target and target.exists(kept):
+        landed = landed.unionByName(target.read(kept))
+    rank = F.struct("rate", "category_id", "title", "author")
+    states = (landed.groupBy("id", "landed_at").agg(F.max(rank).alias("r")).select("id", "r.*", "landed_at"))
+    states = load(states, kept, target)
+    return load(versions(states), job, target)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.operators.ordered import fill_forward, ordered_scan
+from tableflow.operators.profile import column_dependencies
+from tableflow.operators.reshape import stack
 from tableflow.sources.sinks import write_table
 from tableflow.sources.tables import read_table, run_dir
 from tableflow.sources.targets import Target, load
@@ -187,3 +189,16 @@ def enrolment_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (values.groupBy("field", "code")
             .agg(F.sort_array(F.collect_list("value")).alias("variants"), F.sum("n").alias("listed_rows"))
             .where(F.size("variants") > 1))
+
+
+def sheet_table_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: which columns of the enrolment and staff sheets depend on which code; writes the conflicting keys.
+
+    A key column and the columns that depend on it make one table of a normalised database.
+    """
+    proposals, out = {}, run_dir(spark, "sheet_table_proposal")
+    for sheet, code in (("enrolment_sheet", "subject_code"), ("staff_sheet", "employee_id")):
+        rows = fill_within_files(read_table(spark, data_dir, sheet), [code]).drop(*SHEET_ORDER)
+        proposals[sheet], conflicts = column_dependencies(rows, rows.columns)
+        write_table(conflicts, f"{out}/{sheet}_conflicts")
+    return stack(proposals, "sheet").select("sheet", *proposals["staff_sheet"].columns)

@@ -86,3 +86,27 @@ ENROLMENT_KEY_CONFLICTS_SQL = "WITH v AS (" + " UNION ALL ".join(
                         ("student_surname", "student_code"), ("student_first_name", "student_code"))) + """)
 SELECT field, code, list_sort(list(DISTINCT value)) AS variants, count(*) AS listed_rows
 FROM v WHERE code IS NOT NULL AND value != '' GROUP BY field, code HAVING count(DISTINCT value) > 1"""
+
+SHEET_TABLE_PROPOSAL_SQL = """
+WITH e AS (
+  SELECT row_number() OVER () AS rid, last_value(subject_code IGNORE NULLS) OVER (PARTITION BY sheet_file ORDER BY sheet_row) AS subject_code,
+         subject, teacher, student_code, student_surname, student_first_name FROM enrolment_sheet
+),
+s AS (
+  SELECT row_number() OVER () AS rid, last_value(employee_id IGNORE NULLS) OVER (PARTITION BY sheet_file ORDER BY sheet_row) AS employee_id,
+         name, job_code, job, city, department FROM staff_sheet
+),
+cells AS (
+  SELECT 'enrolment_sheet' AS sheet, rid, c, lower(trim(v)) AS v
+  FROM (SELECT rid, COLUMNS(* EXCLUDE (rid))::VARCHAR FROM e) UNPIVOT (v FOR c IN (* EXCLUDE (rid)))
+  UNION ALL
+  SELECT 'staff_sheet', rid, c, lower(trim(v)) FROM (SELECT rid, COLUMNS(* EXCLUDE (rid))::VARCHAR FROM s) UNPIVOT (v FOR c IN (* EXCLUDE (rid)))
+),
+per_key AS (
+  SELECT k.sheet, k.c AS key_column, d.c AS dependent_column, k.v, count(*) AS n, count(DISTINCT d.v) AS vals
+  FROM cells k JOIN cells d ON k.sheet = d.sheet AND k.rid = d.rid AND k.c <> d.c
+  WHERE k.v <> '' AND d.v <> '' GROUP BY ALL
+)
+SELECT sheet, key_column, dependent_column, count(*) AS keys, count(*) FILTER (n > 1) AS repeated_keys,
+       count(*) FILTER (vals > 1) AS conflicting_keys, count(*) FILTER (n > 1) > 0 AND count(*) FILTER (vals > 1) = 0 AS depends
+FROM per_key GROUP BY ALL"""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow.functions.text import matches_ci
-from tableflow.functions.times import epoch_to_timestamp, epoch_to_utc_date, epoch_to_utc_text
+from tableflow.functions.times import epoch_to_timestamp, epoch_to_utc_date, epoch_to_utc_text, utc_date
 from tableflow.operators.ordered import (
     bucket_by_cut_points,
     large_keys,
@@ -29,6 +29,7 @@ from tableflow.operators.ordered import (
     segment_plan,
     shuffle_partitions,
 )
+from tableflow.operators.profile import column_sketches, merge_sketches, sketch_values
 from tableflow.operators.reshape import align_changes
 from tableflow.sources.sinks import write_table
 from tableflow.sources.tables import read_table, run_dir
@@ -487,6 +488,23 @@ def ticket_log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def change_log_profile(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Job: monthly profiles of the log's columns, put together from a stored profile of each day's export.
+
+    With ``target``, the daily profiles are kept there, and only rows exported after the last stored day are read.
+    """
+    job = "change_log_profile"
+    log_rows = read_table(spark, data_dir, "ticket_changes")
+    kept = target.read(job) if target and target.exists(job) else None
+    last = kept.agg(F.max("load_day")).first()[0] if kept is not None else None
+    if last is not None:
+        log_rows = log_rows.where(F.col("exported_at") >= F.timestamp_seconds((F.unix_date(F.lit(last)) + 1) * 86400))
+    daily = column_sketches(log_rows.withColumn("load_day", utc_date("exported_at")).drop("exported_at"), ["load_day"])
+    stored = load(daily, job) if target is None else target.append(job, daily)
+    months = merge_sketches(stored.withColumn("month", F.trunc("load_day", "month")), ["month"])
+    return sketch_values(months, {"p50": 0.5, "p90": 0.9})
+
+
 def top_busiest_tickets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` tickets with the most staged changes, ranked 1..k (ties by smaller ticket)."""
     counts = staged_changes(spark, data_dir).groupBy(F.col("objectid").alias("ticket")).agg(

@@ -66,3 +66,42 @@ def test_an_old_extract_does_not_undo_a_correction(spark, target, tmp_path):
     for folder in (old, new, old):
         found = catalog_upsert_latest(spark, folder, target=target).collect()
     assert [(r.id, r.rate) for r in found] == [(7, 5)]
+
+
+def test_late_landings_take_their_place_in_the_history(spark, target, tmp_path):
+    from tableflow.plans.catalog import catalog_history
+
+    landings = [("7", "1", rate, "news", "Ann", datetime(2024, 1, day)) for day, rate in ((1, "3"), (2, "3"), (4, "3"), (3, "5"), (6, None))]
+    schema = "id string, category_id string, rate string, title string, author string, landed_at timestamp"
+    folders = []
+    for i, rows_of_load in enumerate([landings[2:3] + landings[4:], landings[:2], landings[3:4], landings[:2]]):
+        spark.createDataFrame(rows_of_load, schema).write.parquet(str(tmp_path / f"l{i}" / "catalog_incoming.parquet"))
+        folders.append(str(tmp_path / f"l{i}"))
+    for folder in folders:
+        found = catalog_history(spark, folder, target=target)
+    assert [(r.version, r.rate, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found.orderBy("version").collect()] == [
+        (1, 3, 1, 3), (2, 5, 3, 4), (3, 3, 4, 6), (4, None, 6, None)]
+
+
+def test_monthly_profiles_stay_within_their_limits(spark, target, small_dir, tmp_path):
+    """Profiles of two loads, kept in the target, give the same months as one load of everything, within the stated error."""
+    from pyspark.sql import functions as F
+
+    from tableflow.plans.tickets import change_log_profile
+    from tableflow.sources.tables import read_table
+
+    log = read_table(spark, small_dir, "ticket_changes")
+    for name, part in (("early", log.where("exported_at < '2024-05-10'")), ("all", log)):
+        part.write.parquet(str(tmp_path / name / "ticket_changes.parquet"))
+        found = change_log_profile(spark, str(tmp_path / name), target=target)
+    got = {(r.month, r.column_name): r for r in found.collect()}
+    exact = log.withColumn("month", F.trunc("exported_at", "month"))
+    assert len(got) == 4 * exact.select("month").distinct().count()
+    for column, size in (("objectid", "objectid"), ("restime", "restime"), ("fieldname", "length(fieldname)"), ("fieldvalue", "length(fieldvalue)")):
+        for r in exact.groupBy("month").agg(F.count("*").alias("n"), F.count_if(F.col(column).isNull()).alias("nulls"), F.countDistinct(column).alias("d"),
+                                            F.sort_array(F.collect_list(F.expr(size))).alias("sizes")).collect():
+            g = got[r.month, column]
+            assert (g.total_rows, g.nulls) == (r.n, r.nulls) and abs(g.distinct_values - r.d) <= max(1, 0.05 * r.d)
+            for q, value in ((0.5, g.p50), (0.9, g.p90)):
+                at_most, at_least = sum(s <= value for s in r.sizes), sum(s >= value for s in r.sizes)
+                assert value in r.sizes and at_most >= (q - 0.01) * len(r.sizes) and at_least >= (0.99 - q) * len(r.sizes)

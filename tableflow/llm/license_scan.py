@@ -62,6 +62,8 @@ CUE = r"(?i)licen[sc]e|permission is hereby|permission to use|redistribution and
 SPDX = r"(?i)SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*)"
 LICENCE_FILES = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 MIN_COSINE = 0.7
+# Reported for files under a licence file that no template resembles.
+UNKNOWN = "unknown"
 
 
 def terms(line: Column) -> Column:
@@ -134,14 +136,16 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     """``path``, ``license``, ``score`` and ``licensed_by`` for every path of ``files`` (``path``, ``text``).
 
     ``licensed_by`` is the file itself when it has a notice, else the licence file (LICENSE, COPYING) of the nearest
-    folder on its path that has one recognised, else null, as is ``license`` then. Null and empty texts have no
+    folder on its path that has one, else null, as is ``license`` then. A licence file whose text is not recognised makes the
+    licence ``unknown`` for all that it covers, as terms of its own replace those further up. Null and empty texts have no
     notice. Rows that repeat a path count as one file. Rows with a null path are left out. Of several licence
-    files in a folder, the first by name counts. An empty table gives an empty result; other columns are ignored.
+    files in a folder, the first recognised one by name counts. An empty table gives an empty result; other columns are ignored.
     """
     files = files.where("path IS NOT NULL").select("path", "text")
     own = cut(notices(files))
-    licence_files = own.where(F.col("path").rlike(LICENCE_FILES)).groupBy(folder_of(F.col("path")).alias("above")).agg(
-        F.min(F.struct("path", "license", "score")).alias("found"))
+    with_text = files.where(F.col("path").rlike(LICENCE_FILES) & F.col("text").rlike(r"\S")).select("path").distinct()
+    licence_files = with_text.join(own, "path", "left").groupBy(folder_of(F.col("path")).alias("above")).agg(F.min(F.struct(
+        F.col("license").isNull(), "path", F.coalesce("license", F.lit(UNKNOWN)).alias("license"), "score")).alias("found"))
     paths = files.select("path").distinct().withColumn("folder", folder_of(F.col("path")))
     parts = F.split("folder", "/")
     # The folder itself and all folders above it, the top one ("") included.

@@ -17,20 +17,16 @@ from pyspark.sql import functions as F
 from tableflow.llm.corpus import cut
 
 
-# Hubs that a bucket gets in turn. The first finds nearly all links; each later pass serves those it missed.
-PASSES = 3
-
-
 def shared_entries(entries: DataFrame) -> DataFrame:
     """The rows of ``entries`` (``item``, ``key``) whose key two items or more have."""
     sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return entries.join(sizes, "key").select("item", "key", "n")
 
 
-def similar_items(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], passes: int = PASSES) -> DataFrame:
+def similar_items(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], passes: int) -> DataFrame:
     """Verified links ``a``, ``b`` between items that share a key.
 
-    ``shared`` comes from :func:`shared_entries`. ``verify`` gets candidate links ``a``, ``b`` and returns the true ones.
+    Each bucket gets ``passes`` hubs in turn. ``shared`` comes from :func:`shared_entries`. ``verify`` gets candidate links ``a``, ``b`` and returns the true ones.
     """
     found = None
     for _ in range(passes):

@@ -132,11 +132,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DO
 
 
 def packed_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of all documents with a checksum in place of the ids."""
+    """Pieces of all documents with their token ids and a checksum of them."""
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into 2,048-token sequences, one row per piece."""
-    return packed_corpus(read_corpus(spark, data_dir))
+    """All documents packed into 2,048-token sequences, one row per piece with a checksum in place of its ids."""
+    return packed_corpus(read_corpus(spark, data_dir)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -79,18 +79,20 @@ def _compression_dictionary(data: bytes):
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_OF_DOCUMENT, id_width: int = 2,
+def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_OF_DOCUMENT,
                  id_col: str = "doc_id", text_col: str = "text", level: int = 3) -> list[dict]:
     """Encode every document, append ``end_id`` and write the store; returns its manifest.
 
     The manifest has a row per shard: path, documents, tokens and ``start``, the tokens of all shards
-    before it. It is also written to ``manifest.json``, next to ``dictionary.zdict``. A null text counts
+    before it. It is also written to ``manifest.json``, next to ``dictionary.zdict``. Ids take two bytes each, or four when
+    the tokenizer or ``end_id`` needs them. A null text counts
     as empty (only the end id). Rows with a null id come first; rows that repeat an id are each stored,
     ordered by text. An empty table gives an empty manifest. Other columns are ignored.
     """
     import zstandard
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    id_width = 2 if max(encoder_for(tokenizer_file).largest_id(), end_id) < 1 << 16 else 4
     data = train_dictionary(docs, tokenizer_file, id_width)
     dictionary_hash = hashlib.sha256(data).digest()
     filesystem, inner = _filesystem(folder)

@@ -39,6 +39,9 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._words = _Words(self._whole, cached_words)
 
+    def largest_id(self) -> int:
+        return max(self._tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
+
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 

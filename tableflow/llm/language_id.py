@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tableflow.llm.corpus import read_corpus
 
 DIMENSIONS = 1024
-# Characters handled at once, which bounds a task's memory.
-BLOCK_CHARS = 1 << 20
+# Characters, texts and distinct runs handled at once, which bound a task's memory.
+BLOCK_CHARS, BLOCK_TEXTS, BLOCK_RUNS = 1 << 20, 256, 8192
 UNKNOWN = "und"
 
 
@@ -62,11 +62,23 @@ def run_vectors(runs: np.ndarray, dimensions: int) -> np.ndarray:
     return out
 
 
+def summed_runs(runs: np.ndarray, owner: np.ndarray, owners: int, dimensions: int) -> np.ndarray:
+    """One row per owner: the sum of its runs' vectors."""
+    distinct, at = np.unique(runs, return_inverse=True)
+    sums = np.zeros((owners, dimensions))
+    for start in range(0, len(distinct), BLOCK_RUNS):
+        part = distinct[start:start + BLOCK_RUNS]
+        inside = (at >= start) & (at < start + len(part))
+        counts = np.bincount(owner[inside] * len(part) + at[inside] - start, minlength=owners * len(part))
+        sums += counts.reshape(owners, -1).astype(np.float32) @ run_vectors(part, dimensions)
+    return sums
+
+
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows again in frames of about ``BLOCK_CHARS`` characters."""
+    """The rows again in frames of about ``BLOCK_CHARS`` characters and at most ``BLOCK_TEXTS`` texts."""
     for batch in batches:
-        block = batch["text"].fillna("").str.len().cumsum() // BLOCK_CHARS
-        for _, rows in batch.groupby(block, sort=False):
+        chars = batch["text"].fillna("").str.len().cumsum() // BLOCK_CHARS
+        for _, rows in batch.groupby([chars, np.arange(len(batch)) // BLOCK_TEXTS], sort=False):
             yield rows
 
 
@@ -76,13 +88,9 @@ def language_profiles(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str
         sums: dict[str, np.ndarray] = {}
         for rows in _blocks(batches):
             runs, owner = letter_runs(rows["text"].tolist())
-            distinct, at = np.unique(runs, return_inverse=True)
-            if not len(distinct):
-                continue
-            vectors, langs = run_vectors(distinct, dimensions), rows["lang"].to_numpy()
-            for lang in set(langs):
-                counts = np.bincount(at[(langs == lang)[owner]], minlength=len(distinct))
-                sums[lang] = sums.get(lang, 0.0) + counts @ vectors.astype(np.float64)
+            place, langs = pd.factorize(rows["lang"])
+            for lang, vector in zip(langs, summed_runs(runs, place[owner], len(langs), dimensions)):
+                sums[lang] = sums.get(lang, 0.0) + vector
         if sums:
             yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
 
@@ -110,11 +118,9 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], id_col:
             runs, owner = letter_runs(rows["text"].fillna("").tolist())
             best, score, known = np.zeros(n, int), np.zeros(n), np.zeros(n, bool)
             if names and len(runs):
-                distinct, at = np.unique(runs, return_inverse=True)
-                counts = np.bincount(owner * len(distinct) + at, minlength=n * len(distinct)).reshape(n, -1)
-                vectors = counts.astype(np.float32) @ run_vectors(distinct, matrix.shape[1])
+                vectors = summed_runs(runs, owner, n, matrix.shape[1])
                 cosine = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-                best, known = cosine.argmax(axis=1), counts.any(axis=1)
+                best, known = cosine.argmax(axis=1), np.bincount(owner, minlength=n) > 0
                 score = np.clip(cosine.max(axis=1), 0, 1) * known
             yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "score": score.astype(float),
                                 "lang_pred": [names[b] if k else UNKNOWN for b, k in zip(best, known)]})

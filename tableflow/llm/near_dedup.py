@@ -8,6 +8,9 @@ shingles need one or two draws instead of one per register.
 
 Registers are grouped into bands; texts that agree on a whole band are candidates, and candidates are
 verified on their complete shingle sets. Exact copies are folded first, so they are compared once.
+
+Verification ignores how often a shingle occurs. A text that repeats shingles therefore gets a second set of bands, in
+which all weights are 1, so that it also meets texts that hold the same passages once.
 """
 
 from __future__ import annotations
@@ -104,6 +107,15 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_tex
     return winner.reshape(n_texts, registers)
 
 
+def band_keys(registers: np.ndarray, bands: int) -> np.ndarray:
+    """One key per text and band from signatures with one row per text."""
+    parts = registers.reshape(len(registers), bands, registers.shape[1] // bands)
+    keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), parts.shape[:2])
+    for k in range(parts.shape[2]):
+        keys = mix(keys * np.uint64(_MULTIPLIER) + parts[:, :, k])
+    return keys.view(np.int64)
+
+
 def sketch(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) -> DataFrame:
     """``doc_id``, ``digest`` of the text, ``bands`` (keys) and ``shingles`` (packed sorted 32-bit hashes)."""
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[bytes]]]:
@@ -122,15 +134,17 @@ def sketch(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) -> D
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, texts in blocks(batches):
             owner, hashes, weights = shingles(texts)
-            registers = signatures(owner, hashes, weights, len(texts), bands * rows).reshape(len(texts), bands, rows)
-            keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(texts), bands))
-            for k in range(rows):
-                keys = mix(keys * np.uint64(_MULTIPLIER) + registers[:, :, k])
+            keys = list(band_keys(signatures(owner, hashes, weights, len(texts), bands * rows), bands))
+            repeating = np.unique(owner[weights > 1])
+            again = np.isin(owner, repeating)
+            once = signatures(np.searchsorted(repeating, owner[again]), hashes[again], np.ones(again.sum()), len(repeating), bands * rows)
+            for text, more in zip(repeating, band_keys(once, bands)):
+                keys[text] = np.union1d(keys[text], more)
             bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
             short = (hashes >> np.uint64(32)).astype("<u4")  # keeps the sorted order
             yield pd.DataFrame({
                 "doc_id": ids, "digest": [hashlib.blake2b(t, digest_size=16).digest() for t in texts],
-                "bands": [k if a < b else [] for k, a, b in zip(keys.view(np.int64), bounds, bounds[1:])],
+                "bands": [k if a < b else [] for k, a, b in zip(keys, bounds, bounds[1:])],
                 "shingles": [short[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]})
 
     return docs.mapInPandas(run, "doc_id long, digest binary, bands array<long>, shingles binary")

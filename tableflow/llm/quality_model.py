@@ -1,13 +1,12 @@
-"""Text quality as perplexity under a modified Kneser-Ney model of trusted text.
+"""Text quality as perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it. Characters fall into 64 classes (letters,
-accented letters, capitals, digits, punctuation), so it needs no tokenizer, works in any script, and has at
-most 64**4 sequences whatever the size of the corpus.
+The model predicts each character from the four before it, so it needs no tokenizer and works in any script.
+A sequence of five characters is one number. Counts of the trusted text are sharded by sequence, and so is everything
+made from them: each order's counts are joined with the totals of their contexts and with the probabilities of the order below.
 
-Counts of the trusted text are gathered in Spark, sharded by sequence. Each order's counts are joined with
-the totals of their contexts to give discounted probabilities and back-off weights; interpolating them
-gives one table of 32 MB, which every task looks up while it reads documents. No text is shuffled for
-scoring.
+Documents are scored by joins too. They are dealt into blocks of bounded size; the different sequences of a block, far
+fewer than its characters, are joined with the probabilities, and the answers come back to the block's texts. No table of the
+model passes through the driver or has to fit into a task.
 
 A document is kept when its perplexity is at most a high quantile of the trusted texts in its language.
 """
@@ -15,73 +14,67 @@ A document is kept when its perplexity is at most a high quantile of the trusted
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.llm.corpus import cut, read_corpus
 
-CLASSES, ORDER = 64, 4
+# Code points count modulo 4096, which tells all alphabets apart; five of them fit into a 64-bit number.
+SYMBOL_BITS, ORDER = 12, 5
 QUANTILE = 0.995
 # A short text says little: its perplexity counts as if it went on for this many average characters.
 PRIOR_CHARS = 200
-BLOCK_CHARS = 1 << 21
-# A language with fewer trusted texts than this uses the quantile of all of them.
-MIN_TRUSTED = 50
-
-
-@lru_cache(maxsize=None)
-def _class_table() -> np.ndarray:
-    """Class of every code point: 0 white space, 1-26 a-z, 27-42 other letters, 43 capitals, 44 digits,
-    45-63 everything else."""
-    def of(code: int) -> int:
-        c = chr(code)
-        if c.isspace():
-            return 0
-        if "a" <= c <= "z":
-            return code - ord("a") + 1
-        if c.isalpha():
-            return 43 if c.isupper() else 27 + code % 16
-        return 44 if c.isdigit() else 45 + code % 19
-
-    return np.fromiter((of(i) for i in range(0x110000)), np.uint8, 0x110000)
-
-
-def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The class sequence that ends at each character, as a number, and the place where each text begins."""
-    lead = " " * (ORDER - 1)
-    codes = np.frombuffer((lead + lead.join(texts)).encode("utf-32-le", "surrogatepass"), "<u4")
-    classes = _class_table()[codes].astype(np.int32)
-    sizes = np.array([len(t) for t in texts])
-    value = np.zeros(max(len(classes) - ORDER + 1, 0), np.int32)
-    for k in range(ORDER):
-        value = value * CLASSES + classes[k:len(classes) - ORDER + 1 + k]
-    begins = np.cumsum(sizes + ORDER - 1) - sizes - ORDER + 1
-    inside = np.arange(len(value)) - np.repeat(begins, sizes + ORDER - 1)[:len(value)] < np.repeat(sizes, sizes + ORDER - 1)[:len(value)]
-    return value[inside], np.cumsum(sizes) - sizes
+# A language's threshold leans on that of all languages as if it had this many more trusted texts.
+PRIOR_TEXTS = 20
+# Characters that share one request for probabilities, and characters handled at once within a task.
+BLOCK_CHARS, PIECE_CHARS = 1 << 24, 1 << 20
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        batch["text"] = batch["text"].fillna("")
-        for _, rows in batch.groupby(batch["text"].str.len().cumsum() // BLOCK_CHARS, sort=False):
-            yield rows
+def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+    """Texts in lists of about ``PIECE_CHARS`` characters, with each piece's text number.
 
+    Long texts are cut. Every piece begins with the characters before it that its first sequence needs; a text
+    begins after blanks.
+    """
+    owners, pieces, held = [], [], 0
+    for owner, text in enumerate(texts):
+        text = " " * (ORDER - 1) + (text or "")
+        for start in range(0, len(text) - ORDER + 1, PIECE_CHARS):
+            owners.append(owner)
+            pieces.append(text[start:start + PIECE_CHARS + ORDER - 1])
+            held += len(pieces[-1])
+            if held >= PIECE_CHARS:
+                yield owners, pieces
+                owners, pieces, held = [], [], 0
+    if pieces:
+        yield owners, pieces
+
+
+def sequences(pieces: list[str]) -> np.ndarray:
+    """The sequence that ends at each character, as a number; the first ``ORDER - 1`` of a piece only lead in."""
+    codes = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64) % (1 << SYMBOL_BITS)
+    size = len(codes) - ORDER + 1
+    values, inside = np.zeros(size, np.int64), np.ones(size, bool)
+    for k in range(ORDER):
+        values = values << SYMBOL_BITS | codes[k:size + k]
+    ends = np.cumsum([len(p) for p in pieces])[:-1]
+    for k in range(1, ORDER):
+        inside[ends - k] = False
+    return values[inside]
 
-def count_sequences(trusted: DataFrame) -> DataFrame:
-    """``seq`` and ``n``: how often each class sequence of full length occurs in the column ``text``."""
+
+def count_sequences(docs: DataFrame) -> DataFrame:
+    """``seq`` and ``n``: how often each sequence of full length occurs in the column ``text``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(CLASSES ** ORDER, np.int64)
-        for rows in _blocks(batches):
-            values, n = np.unique(sequences(rows["text"].tolist())[0], return_counts=True)
-            totals[values] += n
-        seen = np.flatnonzero(totals)
-        yield pd.DataFrame({"seq": seen, "n": totals[seen]})
+        for batch in batches:
+            for _, pieces in _pieces(batch["text"].tolist()):
+                seen, n = np.unique(sequences(pieces), return_counts=True)
+                yield pd.DataFrame({"seq": seen, "n": n})
 
-    return trusted.select("text").mapInPandas(count, "seq long, n long").groupBy("seq").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInPandas(count, "seq long, n long").groupBy("seq").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -94,49 +87,78 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [d if 0 < d < k else 0.5 for k, d in zip((1, 2, 3), raw)]
 
 
-def train_model(trusted: DataFrame) -> np.ndarray:
-    """Natural log probabilities of a character class after the three before it, by class sequence.
+def _ending(order: int) -> Column:
+    """The last ``order`` characters of the sequence ``seq``."""
+    return F.col("seq").bitwiseAND((1 << SYMBOL_BITS * order) - 1)
+
 
-    ``trusted`` has a column ``text``; null and empty texts add nothing. Without any text all classes are
-    equally likely.
+def train_model(trusted: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Discounted counts (``seq``, ``kept``) and contexts (``context``, ``total``, ``freed``) of orders 1, 2 and so on.
+
+    ``trusted`` has a column ``text``; null and empty texts add nothing.
     """
     counts, orders = cut(count_sequences(trusted)), []
     for order in range(ORDER, 0, -1):
         d1, d2, d3 = _discounts(counts)
         discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        part = counts.withColumn("context", F.expr(f"seq div {CLASSES}")).withColumn("discount", discount)
-        contexts = part.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-        table = part.join(contexts, "context").select(
-            "seq", "context", ((F.col("n") - F.col("discount")) / F.col("total")).alias("p"),
-            (F.col("freed") / F.col("total")).alias("back_off"))
-        orders.append(table.toPandas())  # at most 64**order rows
+        contexts = counts.groupBy(F.shiftright("seq", SYMBOL_BITS).alias("context")).agg(
+            F.sum("n").alias("total"), F.sum(discount).alias("freed"))
+        orders.insert(0, (counts.select("seq", (F.col("n") - discount).alias("kept")), contexts))
         # Lower orders count in how many different contexts a sequence occurs, not how often.
-        counts = cut(counts.groupBy((F.col("seq") % CLASSES ** (order - 1)).alias("seq")).agg(F.count(F.lit(1)).alias("n")))
-    p = np.full(1, 1 / CLASSES, np.float32)
-    for order, table in enumerate(reversed(orders), start=1):
-        back_off = np.ones(CLASSES ** (order - 1), np.float32)
-        back_off[table["context"]] = table["back_off"]
-        # The shorter history drops the sequence's first class; the uniform distribution starts it all.
-        shorter = np.broadcast_to(p, CLASSES) if order == 1 else np.tile(p, CLASSES)
-        p = np.repeat(back_off, CLASSES)
-        p *= shorter
-        p[table["seq"]] += table["p"]
-    return np.log(p, out=p).astype(np.float16)
-
-
-def score_documents(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang``, ``chars`` and ``nats`` (negative log probability of the whole text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _blocks(batches):
-            values, begins = sequences(rows["text"].tolist())
-            sums = np.concatenate(([0.0], np.cumsum(-shared.value[values].astype(np.float64))))
-            ends = np.append(begins[1:], len(values))
-            yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "lang": rows["lang"],
-                                "chars": ends - begins, "nats": sums[ends] - sums[begins]})
-
-    return docs.select("doc_id", "text", "lang").mapInPandas(score, "doc_id long, lang string, chars long, nats double")
+        if order > 1:
+            counts = cut(counts.groupBy(_ending(order - 1).alias("seq")).agg(F.count(F.lit(1)).alias("n")))
+    return orders
+
+
+def probabilities(wanted: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``seq`` and ``p``, the probability of its last character after the others, for the distinct ``seq`` of ``wanted``.
+
+    Each order gives what its discounts freed to the order below, and the lowest to all characters alike. A
+    context never seen leaves everything to the order below.
+    """
+    below = None
+    for order, (counts, contexts) in enumerate(model, start=1):
+        asked = wanted.select(_ending(order).alias("seq")).distinct().withColumn("context", F.shiftright("seq", SYMBOL_BITS))
+        found = asked.join(counts, "seq", "left").join(contexts, "context", "left").withColumn("shorter", _ending(order - 1))
+        if below is None:
+            found = found.withColumn("lower", F.lit(2.0 ** -SYMBOL_BITS))
+        else:
+            found = found.join(below.select(F.col("seq").alias("shorter"), F.col("p").alias("lower")), "shorter")
+        below = cut(found.select("seq", (
+            F.coalesce(F.col("kept") / F.col("total"), F.lit(0.0))
+            + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p")))
+    return below
+
+
+def score_documents(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``doc_id``, ``lang``, ``chars`` and ``nats`` (negative log probability of the whole text) of every row."""
+    known = probabilities(cut(count_sequences(docs).select("seq")), model)
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = chars // BLOCK_CHARS + 1
+    dealt = docs.select("doc_id", "lang", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).repartition(
+        blocks, "block")
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, rows in batch.groupby("block"):
+                for _, pieces in _pieces(rows["text"].tolist()):
+                    yield pd.DataFrame({"seq": np.unique(sequences(pieces)), "block": block})
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values("seq")
+        seqs, cost = answers["seq"].to_numpy(), -np.log(answers["p"].to_numpy())
+        chars, nats = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        for owners, pieces in _pieces(rows["text"].tolist()):
+            sizes = np.array([len(p) - ORDER + 1 for p in pieces])
+            distinct, at = np.unique(sequences(pieces), return_inverse=True)
+            sums = np.add.reduceat(cost[np.searchsorted(seqs, distinct)][at], np.cumsum(sizes) - sizes)
+            np.add.at(chars, owners, sizes)
+            np.add.at(nats, owners, sums)
+        return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "lang": rows["lang"], "chars": chars, "nats": nats})
+
+    answers = dealt.mapInPandas(ask, "seq long, block long").distinct().join(known, "seq")
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        score, "doc_id long, lang string, chars long, nats double")
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -144,23 +166,24 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted_ids`` names the documents to learn from in its column
     ``doc_id``. Perplexity is per character. A null or empty text has the average perplexity and is kept. A
-    null language, or one with few trusted texts, is held to the quantile of all trusted texts. Repeated rows
-    are judged alike. Without trusted text nothing can be judged and every row is kept.
+    language's threshold is the quantile of its own trusted texts, blended with that of all trusted texts; the fewer texts a
+    language has, the more the latter counts. A null language is a language of its own. Repeated rows are judged
+    alike. Without trusted text nothing can be judged and every row is kept.
     """
     trusted_ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    # Trusted ids grow with the corpus, so this join is planned as one that needs no memory for them.
-    model = train_model(docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi"))
+    model = train_model(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"))
     scored = cut(score_documents(docs, model))
     trusted = scored.join(trusted_ids, "doc_id", "left_semi")
     average = trusted.agg((F.sum("nats") / F.sum("chars")).alias("x")).first().x or 0.0
     perplexity = F.exp((F.col("nats") + PRIOR_CHARS * average) / (F.col("chars") + PRIOR_CHARS))
     limits = trusted.select(F.col("lang"), perplexity.alias("perplexity"))
-    at = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
-    overall = limits.agg(at).first().threshold
-    by_language = limits.groupBy("lang").agg(at, F.count(F.lit(1)).alias("n")).where(f"n >= {MIN_TRUSTED}").drop("n")
-    threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
-    return (scored.join(by_language, "lang", "left")
-            .select("doc_id", "lang", perplexity.alias("perplexity"), threshold.alias("threshold"))
+    at = F.percentile_approx("perplexity", quantile, 10_000).alias("own")
+    overall = F.lit(limits.agg(at).first().own).cast("double")
+    # One row per language, so no task has to gather a whole language for this join.
+    languages = F.broadcast(limits.groupBy(F.col("lang").alias("of")).agg(at, F.count(F.lit(1)).alias("n")))
+    blended = (F.col("n") * F.col("own") + PRIOR_TEXTS * overall) / (F.col("n") + PRIOR_TEXTS)
+    return (scored.join(languages, F.col("lang").eqNullSafe(F.col("of")), "left")
+            .select("doc_id", "lang", perplexity.alias("perplexity"), F.coalesce(blended, overall).alias("threshold"))
             .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))))
 
 

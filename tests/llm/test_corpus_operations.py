@@ -170,6 +170,13 @@ def test_no_link_is_lost_in_a_loose_family(spark):
     assert got == dict(enumerate(root))
 
 
+def test_a_passage_repeated_in_one_text_only_does_not_hide_a_near_duplicate(spark):
+    for seed in range(5):
+        common, passage = prose(500 + seed, 300), f"own{seed} " + prose(600 + seed, 8)
+        texts = [f"{common} {' '.join([passage] * 2)}", f"{common} {' '.join([passage] * 300)}"]
+        assert {r.group_id for r in near_dedup.near_duplicates(table(spark, texts)).collect()} == {0}
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = prose(7, 400), prose(7, 400)[:2000] + prose(8, 60)
     owner, hashes, weights = near_dedup.shingles([a.encode(), b.encode()])
@@ -239,15 +246,65 @@ def test_language_profiles_tell_languages_apart(spark):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
-def test_quality_model_is_a_distribution_and_spots_junk(spark):
+def test_language_vectors_do_not_depend_on_the_slices(monkeypatch):
+    texts = [prose(1), "", "1 2", prose(2, 300), "\u4eca\u5929\u5929\u6c14\u5f88\u597d"]
+    runs, owner = language_id.letter_runs(texts)
+    plain = np.zeros((len(texts), 64))
+    for run, text in zip(runs, owner):
+        plain[text] += language_id.run_vectors(np.array([run]), 64)[0]
+    monkeypatch.setattr(language_id, "BLOCK_RUNS", 7)
+    assert np.array_equal(language_id.summed_runs(runs, owner, len(texts), 64), plain)
+
+
+def test_quality_model_spots_junk(spark):
     texts = [prose(i) for i in range(80)] + ["@#%^ ZZXQ!! " * 40, None, ""]
     docs = table(spark, texts)
-    model = np.exp(quality_model.train_model(docs.where("doc_id < 80")).astype(float)).reshape(-1, quality_model.CLASSES)
-    assert np.allclose(model.sum(axis=1), 1, atol=0.02)
     rows = {r.doc_id: r.kept for r in quality_model.judge_quality(docs, spark.range(80).select(F.col("id").alias("doc_id"))).collect()}
     assert not rows[80] and rows[81] and rows[82] and sum(rows[i] for i in range(80)) >= 78
 
 
+def test_perplexities_match_a_plain_model(spark, monkeypatch):
+    """The same estimate from dictionaries of strings, character by character."""
+    order = quality_model.ORDER
+    monkeypatch.setattr(quality_model, "PIECE_CHARS", 100)  # so that the texts are cut
+    texts = [prose(i, 40) for i in range(12)] + ["Ça alors, où ça ?", "x", "", None]
+    counts = Counter()
+    for text in texts[:8]:
+        padded = " " * (order - 1) + text
+        counts.update(padded[i:i + order] for i in range(len(text)))
+    orders = {}
+    for k in range(order, 0, -1):
+        seen = Counter(counts.values())
+        y = seen[1] / (seen[1] + 2 * seen[2]) if seen[1] else 0.5
+        cuts = [c - (c + 1) * y * seen[c + 1] / seen[c] if seen[c] else 0.5 for c in (1, 2, 3)]
+        cuts = [d if 0 < d < c else 0.5 for c, d in zip((1, 2, 3), cuts)]
+        total, freed = Counter(), Counter()
+        for gram, n in counts.items():
+            total[gram[:-1]] += n
+            freed[gram[:-1]] += cuts[min(n, 3) - 1]
+        orders[k] = counts, cuts, total, freed
+        counts = Counter(gram[1:] for gram in counts)
+
+    def chance(gram):
+        if not gram:
+            return 1 / 4096
+        counts, cuts, total, freed = orders[len(gram)]
+        lower = chance(gram[1:])
+        if gram[:-1] not in total:
+            return lower
+        own = counts[gram] - cuts[min(counts[gram], 3) - 1] if gram in counts else 0
+        return (own + freed[gram[:-1]] * lower) / total[gram[:-1]]
+
+    docs = table(spark, texts)
+    scored = quality_model.score_documents(docs, quality_model.train_model(docs.where("doc_id < 8"))).collect()
+    assert len(scored) == len(texts)
+    for row in scored:
+        text = texts[row.doc_id] or ""
+        padded = " " * (order - 1) + text
+        assert row.chars == len(text)
+        assert row.nats == pytest.approx(-sum(np.log(chance(padded[i:i + order])) for i in range(len(text))))
+
+
 def test_shortages_go_to_siblings_before_ancestors():
     mix = mixing.Mixture({"web": ("a", "b"), "books": ("c",)}, ("en",))
     available = {("web", "en", "a"): 10, ("web", "en", "b"): 1000, ("books", "en", "c"): 1000}

@@ -192,6 +192,58 @@ def loan_schedule_consistency(spark: SparkSession, data_dir: str, tolerance: flo
     return write_table(failed, f"{run_dir(spark, 'loan_schedule_consistency')}/schedule_quarantine")
 
 
+def repair_schedules(rows: DataFrame) -> DataFrame:
+    """Fill missing amounts and dates of ``rows`` (one per loan_id, scenario and number) from the cells around them.
+
+    Principal comes from the balances around it or from payment less interest, balances are carried on from the
+    last known one or else back from the next, interest and payment follow from the other two, and a month from the
+    nearest row that has one. ``filled`` names the columns filled in a row. What cannot be worked out stays null.
+
+    A carried balance is the known one less all principal since, so it takes a running sum and no loop. A run ends where a
+    number or a principal is missing. A series is bounded by its months, so its windows are too.
+    """
+    series = ["loan_id", "scenario"]
+    onward, backward = (Window.partitionBy(*series).orderBy(o) for o in (F.asc("number"), F.desc("number")))
+
+    def carried(df: DataFrame, order: Window, step: int, change: Column) -> DataFrame:
+        """Add ``change`` row by row to the last known balance in ``order``."""
+        linked = (F.lag("number").over(order) + step == F.col("number")) & change.isNotNull()
+        starts = F.col("balance").isNotNull() | ~F.coalesce(linked, F.lit(False))
+        df = df.withColumn("change", change).withColumn("starts", starts)
+        df = df.withColumn("run", F.sum(F.col("starts").cast("int")).over(order))
+        known = F.sum(F.when(F.col("starts"), F.col("balance")).otherwise(F.col("change")))
+        has_start = F.max(F.when(F.col("starts"), F.col("balance").isNotNull()))
+        run = Window.partitionBy(*series, "run").orderBy(F.asc("number") if step > 0 else F.desc("number"))
+        return df.withColumn("balance", F.when(has_start.over(run), known.over(run)).cast(TOTAL)).drop("change", "starts", "run")
+
+    amounts = ["payment_amount", "principal_payment", "interest_payment", "balance"]
+    read = rows.select(*series, "number", "month", *(F.col(c).cast(TOTAL).alias(c) for c in amounts),
+                       *(F.col(c).isNull().alias(f"no_{c}") for c in ["month", *amounts]))
+    before = F.when(F.lag("number").over(onward) == F.col("number") - 1, F.lag("balance").over(onward))
+    out = read.withColumn("principal_payment", F.coalesce(
+        "principal_payment", before - F.col("balance"), F.col("payment_amount") - F.col("interest_payment")).cast(TOTAL))
+    out = carried(out, onward, 1, -F.col("principal_payment"))
+    out = carried(out, backward, -1, F.lag("principal_payment").over(backward))
+    out = out.withColumn("interest_payment", F.coalesce(
+        "interest_payment", F.col("payment_amount") - F.col("principal_payment")).cast(TOTAL))
+    out = out.withColumn("payment_amount", F.coalesce(
+        "payment_amount", F.col("principal_payment") + F.col("interest_payment")).cast(TOTAL))
+    dated = F.when(F.col("month").isNotNull(), F.struct("number", "month"))
+    out = out.withColumns({"earlier": F.last(dated, True).over(onward), "later": F.last(dated, True).over(backward)})
+    nearer = F.col("number") - F.col("earlier.number") <= F.col("later.number") - F.col("number")
+    nearest = F.when(F.col("later").isNull() | nearer, F.col("earlier")).otherwise(F.col("later"))
+    out = out.withColumn("month", F.add_months(nearest["month"], F.col("number") - nearest["number"]))
+    names = sorted(["month", *amounts])
+    filled = F.array_compact(F.array(*(F.when(F.col(f"no_{c}") & F.col(c).isNotNull(), F.lit(c)) for c in names)))
+    return out.select(*series, "number", "month", *amounts, filled.alias("filled")).select(
+        *series, "number", "month", "payment_amount", "principal_payment", "interest_payment", "balance", "filled")
+
+
+def loan_schedule_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete hand-kept schedules and say which cells were filled."""
+    return repair_schedules(schedule_rows(spark, data_dir).withColumnRenamed("sheet", "scenario"))
+
+
 def loan_effective_rate(spark: SparkSession, data_dir: str, iterations: int = 120) -> DataFrame:
     """Effective monthly rate of each complete schedule: the r in [0, 1] whose discounted payments
     equal the opening debt, found by safeguarded Newton iteration inside the JVM.

@@ -418,6 +418,29 @@ def ticket_resolution_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution_curve(read_table(spark, data_dir, "ticket_changes").where("objectid IS NOT NULL AND restime IS NOT NULL"))
 
 
+def ticket_resolution_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By which statuses tickets reach their first resolution, how many take each path and how long it takes.
+
+    Only a ticket's first row and those that change its status are gathered, and those up to its resolution, so a
+    ticket with very many changes costs no more than the path it has in the result.
+    """
+    place = F.struct("t", "s", "g")
+    changed = F.col("status").isNotNull() & ~F.col("status").eqNullSafe(F.col("prev_status"))
+    steps = write_table(
+        _timeline_for(spark, data_dir).where(F.col("is_first") | changed)
+        .select("ticket", "t", place.alias("place"), F.when(changed, F.col("status")).alias("status")),
+        f"{run_dir(spark, 'ticket_resolution_paths')}/status_steps")
+    ends = steps.where(F.col("status").isin(*DONE_STATUSES)).groupBy("ticket").agg(F.min("place").alias("end"))
+    taken = (steps.join(ends, "ticket").where("place <= end").groupBy("ticket")
+             .agg(F.array_sort(F.collect_list(F.when(F.col("status").isNotNull(), F.struct("place", "status")))).alias("steps"),
+                  ((F.max("t") - F.min("t")) / F.lit(3600.0)).alias("hours"))
+             .select(F.array_join("steps.status", " > ").alias("path"), "hours"))
+    # Equal durations are counted first, so a path that most tickets take is not gathered ticket by ticket.
+    return (taken.groupBy("path", "hours").agg(F.count(F.lit(1)).alias("n")).groupBy("path")
+            .agg(F.sum("n").alias("tickets"), (F.sum("n") / F.lit(ends.count())).alias("share"),
+                 F.expr("percentile(hours, 0.5, n)").alias("median_hours")))
+
+
 # ------------------------------------------------------------------------------ log reports
 
 def change_log_ordinal(spark: SparkSession, data_dir: str,

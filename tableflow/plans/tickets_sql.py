@@ -201,3 +201,17 @@ c AS (
 SELECT hours, at_risk, resolved,
        (SELECT product(1 - x.resolved / x.at_risk) FROM c x WHERE x.hours <= c.hours) AS open_share
 FROM c"""
+
+TICKET_RESOLUTION_PATHS_SQL = "WITH " + TIMELINE_CTE + """,
+numbered AS (
+  SELECT ticket, t, status, row_number() OVER w AS i, lag(status) OVER w AS before
+  FROM timeline WINDOW w AS (PARTITION BY ticket ORDER BY t, s NULLS FIRST, g NULLS FIRST)
+),
+ends AS (SELECT ticket, min(i) AS last FROM numbered WHERE status IN ('Resolved', 'Closed') GROUP BY ticket),
+paths AS (
+  SELECT ticket, string_agg(status, ' > ' ORDER BY i) FILTER (WHERE status IS DISTINCT FROM before) AS path,
+         (max(t) - min(t)) / 3600.0 AS hours
+  FROM numbered JOIN ends USING (ticket) WHERE i <= last GROUP BY ticket
+)
+SELECT path, count(*) AS tickets, count(*) / (SELECT count(*) FROM paths) AS share, median(hours) AS median_hours
+FROM paths GROUP BY path"""

@@ -30,7 +30,7 @@ PRIOR_CHARS = 200
 # A language's threshold leans on that of all languages as if it had this many more trusted texts.
 PRIOR_TEXTS = 20
 # Characters that share one request for probabilities, and characters handled at once within a task.
-BLOCK_CHARS, PIECE_CHARS = 1 << 24, 1 << 20
+BLOCK_CHARS, PIECE_CHARS = 1 << 25, 1 << 20
 
 
 def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
@@ -67,14 +67,15 @@ def sequences(pieces: list[str]) -> np.ndarray:
 
 
 def count_sequences(docs: DataFrame) -> DataFrame:
-    """``seq`` and ``n``: how often each sequence of full length occurs in the column ``text``."""
+    """``seq`` and ``n`` for every sequence in the column ``text``: how often it occurs where ``trusted`` is true."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, pieces in _pieces(batch["text"].tolist()):
-                seen, n = np.unique(sequences(pieces), return_counts=True)
-                yield pd.DataFrame({"seq": seen, "n": n})
+            for trusted, rows in batch.groupby("trusted"):
+                for _, pieces in _pieces(rows["text"].tolist()):
+                    seen, n = np.unique(sequences(pieces), return_counts=True)
+                    yield pd.DataFrame({"seq": seen, "n": n * int(trusted)})
 
-    return docs.select("text").mapInPandas(count, "seq long, n long").groupBy("seq").agg(F.sum("n").alias("n"))
+    return docs.select("text", "trusted").mapInPandas(count, "seq long, n long").groupBy("seq").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -92,12 +93,12 @@ def _ending(order: int) -> Column:
     return F.col("seq").bitwiseAND((1 << SYMBOL_BITS * order) - 1)
 
 
-def train_model(trusted: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+def train_model(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
     """Discounted counts (``seq``, ``kept``) and contexts (``context``, ``total``, ``freed``) of orders 1, 2 and so on.
 
-    ``trusted`` has a column ``text``; null and empty texts add nothing.
+    ``counts`` comes from :func:`count_sequences`; sequences without trusted text add nothing.
     """
-    counts, orders = cut(count_sequences(trusted)), []
+    counts, orders = counts.where("n > 0"), []
     for order in range(ORDER, 0, -1):
         d1, d2, d3 = _discounts(counts)
         discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
@@ -130,19 +131,29 @@ def probabilities(wanted: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -
     return below
 
 
-def score_documents(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """``doc_id``, ``lang``, ``chars`` and ``nats`` (negative log probability of the whole text) of every row."""
-    known = probabilities(cut(count_sequences(docs).select("seq")), model)
+def score_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``chars`` and ``nats`` (negative log probability of the whole text) of every row.
+
+    The model is learnt from the rows of ``docs`` whose column ``trusted`` is true.
+    """
+    counts = cut(count_sequences(docs))
+    known = probabilities(counts, train_model(counts))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     dealt = docs.select("doc_id", "lang", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).repartition(
         blocks, "block")
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A partition holds whole blocks, so what is distinct here needs no further exchange.
+        found: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for block, rows in batch.groupby("block"):
                 for _, pieces in _pieces(rows["text"].tolist()):
-                    yield pd.DataFrame({"seq": np.unique(sequences(pieces)), "block": block})
+                    found.setdefault(block, []).append(np.unique(sequences(pieces)))
+                    if len(found[block]) == 16:
+                        found[block] = [np.unique(np.concatenate(found[block]))]
+        for block, seqs in found.items():
+            yield pd.DataFrame({"seq": np.unique(np.concatenate(seqs)), "block": block})
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("seq")
@@ -156,7 +167,7 @@ def score_documents(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -
             np.add.at(nats, owners, sums)
         return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "lang": rows["lang"], "chars": chars, "nats": nats})
 
-    answers = dealt.mapInPandas(ask, "seq long, block long").distinct().join(known, "seq")
+    answers = dealt.mapInPandas(ask, "seq long, block long").join(known, "seq")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, lang string, chars long, nats double")
 
@@ -170,9 +181,10 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     language has, the more the latter counts. A null language is a language of its own. Repeated rows are judged
     alike. Without trusted text nothing can be judged and every row is kept.
     """
-    trusted_ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    model = train_model(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"))
-    scored = cut(score_documents(docs, model))
+    # Written first, so that Spark knows their size and moves the texts for this join only where the ids are many.
+    trusted_ids = cut(trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct())
+    marked = docs.select("doc_id", "lang", "text").join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    scored = cut(score_documents(marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))))
     trusted = scored.join(trusted_ids, "doc_id", "left_semi")
     average = trusted.agg((F.sum("nats") / F.sum("chars")).alias("x")).first().x or 0.0
     perplexity = F.exp((F.col("nats") + PRIOR_CHARS * average) / (F.col("chars") + PRIOR_CHARS))

@@ -295,8 +295,7 @@ def test_perplexities_match_a_plain_model(spark, monkeypatch):
         own = counts[gram] - cuts[min(counts[gram], 3) - 1] if gram in counts else 0
         return (own + freed[gram[:-1]] * lower) / total[gram[:-1]]
 
-    docs = table(spark, texts)
-    scored = quality_model.score_documents(docs, quality_model.train_model(docs.where("doc_id < 8"))).collect()
+    scored = quality_model.score_documents(table(spark, texts).withColumn("trusted", F.expr("doc_id < 8"))).collect()
     assert len(scored) == len(texts)
     for row in scored:
         text = texts[row.doc_id] or ""

@@ -491,23 +491,27 @@ def ticket_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row quality report of the raw log: null keys, repeats, late exports, unused field names."""
     raw = read_table(spark, data_dir, "ticket_changes")
-    five = ["objectid", "restime", "fieldname", "fieldvalue", "exported_at"]
+    change = ["objectid", "restime", "fieldname", "fieldvalue"]
     late = F.col("restime").isNotNull() & (
         F.unix_seconds("exported_at") - F.col("restime") > F.lit(86400))
     unused = F.col("fieldname").isNotNull() & ~matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD])
-    agg = raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in five[:4]],
-        F.count_distinct(F.struct(*five)).alias("_d5"),
-        F.count_distinct(F.struct(*five[:4])).alias("_d4"),
-        F.count_if(late).alias("late_rows"),
-        F.count_if(unused).alias("unused_fields"),
-    )
-    return agg.select(
-        "total_rows", *[f"null_{c}" for c in five[:4]],
-        (F.col("total_rows") - F.col("_d5")).alias("exact_repeats"),
-        (F.col("total_rows") - F.col("_d4")).alias("repeated_changes"),
-        "late_rows", "unused_fields",
+    # Repeats are counted in partitions of bounded size: a task that compared all rows of its input file would hold them all.
+    dealt = raw.repartition(shuffle_partitions(spark, raw.count(), rows_per_partition=250_000), *change)
+    rows = dealt.groupBy(*change, "exported_at").agg(F.count(F.lit(1)).alias("copies"))
+    changes = rows.groupBy(*change).agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("exports"),
+        F.sum(F.when(late, F.col("copies")).otherwise(0)).alias("late"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    return changes.agg(
+        total(F.col("copies")).alias("total_rows"),
+        *[total(F.when(F.col(c).isNull(), F.col("copies"))).alias(f"null_{c}") for c in change],
+        total(F.col("copies") - F.col("exports")).alias("exact_repeats"),
+        total(F.col("copies") - 1).alias("repeated_changes"),
+        total(F.col("late")).alias("late_rows"),
+        total(F.when(unused, F.col("copies"))).alias("unused_fields"),
     )
 
 

@@ -47,3 +47,10 @@ def test_segmented_timeline_shuffles_the_log_once(spark, small_dir):
     big = [line for line in final.split("\n")
            if "Exchange hashpartitioning(objectid" in line and "ReusedExchange" not in line]
     assert len(big) == 1
+
+
+def test_quality_report_compares_rows_in_bounded_partitions(spark, small_dir):
+    """No task gathers the distinct rows of its whole input file, and no row is held once for each count."""
+    plan = _plan(tickets.ticket_log_quality_report(spark, small_dir))
+    assert "Expand" not in plan
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning(objectid")[-1]

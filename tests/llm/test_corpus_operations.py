@@ -208,6 +208,15 @@ def test_short_lines_and_scripts_without_blanks_are_folded(spark):
     assert got == {1: 0, 3: 2, 4: 2}
 
 
+def test_blocks_of_lines_are_shuffled_once(spark):
+    blocks = [[1 << 30, 2 << 30], [2 << 30, 3 << 30, 3 << 30], [2 << 30, -1]]
+    lines = spark.createDataFrame([((i, 0), b) for i, b in enumerate(blocks)],
+                                  "item struct<doc_id long, line_no int>, blocks array<long>")
+    shared = fuzzy_lines.shared_blocks(lines)
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.item.doc_id, r.key, r.n) for r in shared.collect()) == [(i, 2 << 10, 3) for i in range(3)]
+
+
 def test_no_similar_line_is_lost_between_variants(spark):
     """Table rows, chains of edits that no one line resembles, and lines with up to a fifth of the words replaced."""
     rng = random.Random(5)

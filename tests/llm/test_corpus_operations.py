@@ -217,6 +217,14 @@ def test_blocks_of_lines_are_shuffled_once(spark):
     assert sorted((r.item.doc_id, r.key, r.n) for r in shared.collect()) == [(i, 2 << 10, 3) for i in range(3)]
 
 
+def test_lines_are_normalised_once(spark):
+    docs = table(spark, ["  One, TWO\n\n-- three --", None])
+    lines = docs.select("doc_id", F.posexplode(fuzzy_lines.normalised_lines(F.col("text"))).alias("line_no", "line")).where(
+        F.char_length("line") > 3)
+    assert [tuple(r) for r in lines.collect()] == [(0, 0, "one two"), (0, 2, "three")]
+    assert lines._jdf.queryExecution().executedPlan().toString().count("regexp_replace") == 1
+
+
 def test_no_similar_line_is_lost_between_variants(spark):
     """Table rows, chains of edits that no one line resembles, and lines with up to a fifth of the words replaced."""
     rng = random.Random(5)

@@ -23,6 +23,7 @@ from tableflow.functions.text import matches_ci
 from tableflow.functions.times import epoch_to_timestamp, epoch_to_utc_date, epoch_to_utc_text, utc_date
 from tableflow.operators.ordered import (
     bucket_by_cut_points,
+    in_ranges,
     large_keys,
     ordered_scan,
     segment_large_keys,
@@ -121,9 +122,12 @@ def timeline_rows(changes: DataFrame, *, rows_per_segment: int | None = None,
 
     Plan: the change rows are hash-partitioned once by (ticket, time segment). The per-instant
     aggregate, the window inside each segment and the per-segment summary all reuse that
-    partitioning, so the log is shuffled once; only the small segment summary moves again.
+    partitioning, so the log is shuffled once; only the small segment summary moves again. It is made from the
+    tickets that were cut into segments, and no other ticket is aggregated for it.
     """
-    rows = changes.where(matches_ci("fieldname", [STATUS_FIELD, GROUP_FIELD]))
+    # All filters that Spark would put below the shuffle; one on a single branch of the plan would need a shuffle of its own.
+    rows = changes.where(F.col("objectid").isNotNull() & (
+        matches_ci("fieldname", [STATUS_FIELD]) | matches_ci("fieldname", [GROUP_FIELD])))
     spark = changes.sparkSession
     n_rows, large = 0, None
     if cut_points is None:
@@ -135,9 +139,10 @@ def timeline_rows(changes: DataFrame, *, rows_per_segment: int | None = None,
     if cut_points:
         seg = (bucket_by_cut_points(rows, "restime", cut_points, "_seg") if large is None else
                segment_large_keys(rows, ["objectid"], large, "restime", cut_points, "_seg"))
-        inst = timeline_instants(seg.repartition(shuffle_partitions(spark, n_rows), "objectid", "_seg"), by=("_seg",))
-        scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], segments=F.col("_seg"),
-                            large_keys_only=large is not None, non_null_keys=True, **common)
+        dealt = seg.repartition(shuffle_partitions(spark, n_rows), "objectid", "_seg")
+        cut = None if large is None else timeline_instants(in_ranges(dealt, "_seg"), by=("_seg",))
+        scan = ordered_scan(timeline_instants(dealt, by=("_seg",)), ["t", "s", "g"], ["ticket"], segments=F.col("_seg"),
+                            large_keys_only=large is not None, large_rows=cut, non_null_keys=True, **common)
     else:
         inst = timeline_instants(rows.repartition(shuffle_partitions(spark, n_rows), "objectid"))
         scan = ordered_scan(inst, ["t", "s", "g"], ["ticket"], cut_points=[], **common)

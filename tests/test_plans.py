@@ -49,6 +49,21 @@ def test_segmented_timeline_shuffles_the_log_once(spark, small_dir):
     assert len(big) == 1
 
 
+def test_stored_log_is_shuffled_once_and_summarised_for_cut_tickets_only(spark, tmp_path):
+    """A table read back has nullable keys; its timeline still needs one shuffle, and one ticket of 50 is cut and summarised."""
+    rows = [(1, t, "status", str(t % 7)) for t in range(300)] + [(k, t, "gname2", "g") for k in range(2, 51) for t in range(4)]
+    path = f"{tmp_path}/log"
+    spark.createDataFrame(rows, "objectid long, restime long, fieldname string, fieldvalue string").write.parquet(path)
+    timeline = tickets.timeline_rows(spark.read.parquet(path), rows_per_segment=100)
+    whole = tickets.timeline_rows(spark.read.parquet(path), cut_points=[])
+    assert sorted(timeline.collect(), key=str) == sorted(whole.collect(), key=str)
+    final = _plan(timeline).split("== Initial Plan")[0].split("\n")
+    assert len([line for line in final if "Exchange hashpartitioning(objectid" in line and "ReusedExchange" not in line]) == 1
+    reused = next(i for i, line in enumerate(final) if "ReusedExchange" in line)
+    above = [line for line in final[:reused] if "Filter" in line or "Aggregate" in line]
+    assert "Filter" in above[-1] and "_seg" in above[-1]
+
+
 def test_quality_report_compares_rows_in_bounded_partitions(spark, small_dir):
     """No task gathers the distinct rows of its whole input file, and no row is held once for each count."""
     plan = _plan(tickets.ticket_log_quality_report(spark, small_dir))

@@ -67,6 +67,17 @@ def _whole_ids(name, text, end):
     return [*encoder._tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_plain_words_are_not_split_again(name, monkeypatch):
+    encoder, rng, whole = WordEncoder(tokenizer_path(name)), random.Random(4), []
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+    texts = ["".join(rng.choice([*letters, *" .,\n'"]) for _ in range(60)) for _ in range(2000)]
+    assert all(encoder.encode(text) == encoder._whole(text) for text in texts)
+    monkeypatch.setattr(encoder, "_whole", lambda text, encode=encoder._whole: whole.append(text) or encode(text))
+    encoder.encode("Start " + " ".join("".join(rng.choices("aéßÜxyz", k=9)) + rng.choice(["", ".", ",\nÀb"]) for _ in range(500)))
+    assert whole == ["Start"]
+
+
 def test_token_store_round_trip(spark, tmp_path):
     texts, name = [*ODD, prose(2), "tab\there \n\n next"], "byte_bpe_50k.json"
     manifest = token_store.write_tokens(table(spark, texts), str(tmp_path), tokenizer_path(name))

@@ -136,7 +136,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     The model is learnt from the rows of ``docs`` whose column ``trusted`` is true.
     """
-    counts = cut(count_sequences(docs))
+    return score_by_counts(docs, cut(count_sequences(docs)))
+
+
+def score_by_counts(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """:func:`score_documents` by the ``counts`` of :func:`count_sequences`, which name every sequence of ``docs``."""
     known = probabilities(counts, train_model(counts))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
@@ -184,7 +188,9 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     # Written first, so that Spark knows their size and moves the texts for this join only where the ids are many.
     trusted_ids = cut(trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct())
     marked = docs.select("doc_id", "lang", "text").join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    scored = cut(score_documents(marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))))
+    counts = cut(count_sequences(marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))))
+    # Only the counts need the marks, so the texts are scored without that join.
+    scored = cut(score_by_counts(docs, counts))
     trusted = scored.join(trusted_ids, "doc_id", "left_semi")
     average = trusted.agg((F.sum("nats") / F.sum("chars")).alias("x")).first().x or 0.0
     perplexity = F.exp((F.col("nats") + PRIOR_CHARS * average) / (F.col("chars") + PRIOR_CHARS))

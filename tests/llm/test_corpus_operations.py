@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tableflow.llm import (exact_dedup, fuzzy_lines, language_id, license_scan, links, mixing, near_dedup, packing,
                            quality_model, quality_rules, token_store)
+from tableflow.llm.corpus import cut
 from tableflow.llm.words import WordEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copies int, kept boolean, row int"
@@ -219,6 +220,18 @@ def test_short_lines_and_scripts_without_blanks_are_folded(spark):
     assert got == {1: 0, 3: 2, 4: 2}
 
 
+def test_shuffle_files_go_once_a_table_is_written(spark):
+    def files() -> int:
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return len(re.findall(r"shuffle_\d+_\d+_\d+\.data", found))
+
+    numbers, before = spark.range(1000).repartition(3, "id"), files()
+    written = cut(numbers)
+    assert files() <= before
+    assert written.count() == 1000 and cut(numbers).count() == 1000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_blocks_of_lines_are_shuffled_once(spark):
     blocks = [[1 << 30, 2 << 30], [2 << 30, 3 << 30, 3 << 30], [2 << 30, -1]]
     lines = spark.createDataFrame([((i, 0), b) for i, b in enumerate(blocks)],
@@ -291,6 +304,20 @@ def test_quality_model_spots_junk(spark):
     assert not rows[80] and rows[81] and rows[82] and sum(rows[i] for i in range(80)) >= 78
 
 
+def test_texts_are_scored_without_the_join_that_marks_them(spark, monkeypatch):
+    plans = {}
+
+    def noted(df):
+        plans.setdefault(tuple(df.columns), df._jdf.queryExecution().optimizedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(quality_model, "cut", noted)
+    docs = table(spark, [prose(i) for i in range(8)])
+    assert quality_model.judge_quality(docs, docs.where("doc_id < 6")).count() == 8
+    assert "LeftOuter" in plans["seq", "n"]
+    assert "LeftOuter" not in plans["doc_id", "lang", "chars", "nats"]
+
+
 def test_perplexities_match_a_plain_model(spark, monkeypatch):
     """The same estimate from dictionaries of strings, character by character."""
     order = quality_model.ORDER

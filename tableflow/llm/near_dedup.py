@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableflow.llm.corpus import DOCUMENT_COLUMNS, cut, read_corpus
+from tableflow.llm.corpus import DOCUMENT_COLUMNS, cut, read_corpus, settled
 from tableflow.llm.links import connected_groups, shared_entries, similar_items
 
 SHINGLE_WORDS = 5
@@ -194,6 +194,7 @@ def unsettled_pairs(sharing: DataFrame, groups: DataFrame, sets: DataFrame, min_
             .select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct())
 
 
+@settled
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest id of its group of near duplicates, one row per id.
@@ -223,7 +224,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_
                 .join(sets.select(F.col("item").alias("b"), F.col("shingles").alias("y")), "b")
                 .mapInPandas(run, "a long, b long").distinct())
 
-    groups = cut(connected_groups(similar_items(sharing, verify, passes=1)))
+    groups = connected_groups(similar_items(sharing, verify, passes=1))
     missed = verify(cut(unsettled_pairs(sharing, groups, sets, min_similarity)))
     groups = connected_groups(groups.select(F.col("item").alias("a"), F.col("root").alias("b")).unionAll(missed))
     of_copies = copies.select("digest", "item").join(groups, "item", "left").select(

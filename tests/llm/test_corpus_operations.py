@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tableflow.llm import (exact_dedup, fuzzy_lines, language_id, license_scan, links, mixing, near_dedup, packing,
                            quality_model, quality_rules, token_store)
-from tableflow.llm.corpus import cut
+from tableflow.llm.corpus import cut, settled
 from tableflow.llm.words import WordEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copies int, kept boolean, row int"
@@ -232,6 +232,27 @@ def test_shuffle_files_go_once_a_table_is_written(spark):
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
+def test_tables_on_the_way_to_a_result_are_removed(spark):
+    made = []
+
+    @settled
+    def inner():
+        made.append(cut(spark.range(5)))
+        return made[-1].where("id > 1")
+
+    @settled
+    def outer():
+        made.append(inner())
+        return made[-1].where("id > 2")
+
+    def there(df) -> bool:
+        return os.path.exists(df.inputFiles()[0].removeprefix("file://"))
+
+    kept, result = cut(spark.range(3)), outer()
+    assert [r.id for r in result.orderBy("id").collect()] == [3, 4] and kept.count() == 3
+    assert there(result) and there(kept) and not any(map(there, made))
+
+
 def test_blocks_of_lines_are_shuffled_once(spark):
     blocks = [[1 << 30, 2 << 30], [2 << 30, 3 << 30, 3 << 30], [2 << 30, -1]]
     lines = spark.createDataFrame([((i, 0), b) for i, b in enumerate(blocks)],
